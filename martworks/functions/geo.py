@@ -14,7 +14,7 @@ def _c(c: Column | str) -> Column:
 
 def parse_decimal_comma(c: Column | str) -> Column:
     """``"-33,86"`` to -33.86 as a double; NULL if it is no number."""
-    return F.try_cast(F.translate(_c(c), ",", "."), "double")
+    return F.translate(_c(c), ",", ".").try_cast("double")
 
 
 def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) -> Column:

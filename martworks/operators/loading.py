@@ -192,3 +192,41 @@ def evolve_schema(df: DataFrame, schema: StructType, defaults: Mapping[str, obje
         else:
             out.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
     return src.select(*out)
+
+
+def merge_latest(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
+                 order: Sequence[Column | str]) -> DataFrame:
+    """Upsert where the row with the greatest ``order`` wins, stored or new.
+
+    Unlike :func:`merge_upsert` a late-arriving older version never
+    replaces a newer stored one, and applying a batch twice changes nothing.
+    """
+    rows = source if target is None else target.unionByName(source.select(*target.columns))
+    return latest_by_key(rows, keys, order).select(*source.columns)
+
+
+def upsert_dimension(dim: DataFrame | None, source: DataFrame, natural_key: Sequence[str],
+                     order: Sequence[Column | str], id_col: str = "id",
+                     update: bool = True) -> DataFrame:
+    """Surrogate-keyed dimension load.
+
+    Matched members keep their id and (when ``update``) take the source
+    attributes; unmatched stored members stay; new members get ids above the
+    current maximum in ``order``.  ``source`` has one row per natural key.
+    """
+    if dim is None:
+        return assign_surrogate_keys(None, source, natural_key, order, id_col).select(
+            id_col, *[c for c in source.columns])
+    cols = dim.columns
+    ids = dim.select(*natural_key, id_col)
+    if update:
+        matched = source.join(ids, list(natural_key)).select(*cols)
+        kept = dim.join(source.select(*natural_key), list(natural_key), "left_anti")
+        base = kept.unionByName(matched)
+    else:
+        base = dim
+    new = source.join(ids, list(natural_key), "left_anti")
+    numbered = global_row_number(new, order, name="_seq")
+    start = dim.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
+    numbered = numbered.withColumn(id_col, F.col("_seq") + F.lit(int(start))).drop("_seq")
+    return base.unionByName(numbered.select(*cols))
