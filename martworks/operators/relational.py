@@ -115,3 +115,9 @@ def sort_pg(*specs: tuple[str, bool]) -> list[Column]:
 def page_rows(df: DataFrame, order: Sequence[Column | str], limit: int, offset: int = 0) -> DataFrame:
     """One page of a totally ordered result."""
     return df.orderBy(*_cols(order)).offset(offset).limit(limit)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Hint a broadcast only after counting the side; larger sides are left
+    to the planner (sort-merge join, or an adaptive broadcast at run time)."""
+    return F.broadcast(df) if df.count() <= max_rows else df

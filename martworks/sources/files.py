@@ -39,8 +39,8 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return (spark.read.schema(schema)
             .option("sep", sep).option("header", str(header).lower())
             .option("quote", '"').option("escape", '"')
-            .option("nullValue", "").option("emptyValue", None)
-            .option("mode", mode)
+            .option("nullValue", "").option("mode", mode)
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
             .csv(path))
 
@@ -51,6 +51,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
     writer = (df.write.mode(mode).option("header", "false").option("quote", '"')
               .option("escape", '"').option("encoding", "UTF-8")
               .option("nullValue", "").option("emptyValue", '""')
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
               .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
