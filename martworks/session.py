@@ -39,6 +39,8 @@ def build_session(app: str = "martworks", master: str | None = None,
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if master and master.startswith("local"):
+        settings["spark.driver.memory"] = "12g"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
