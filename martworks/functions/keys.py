@@ -41,12 +41,12 @@ def uuid3(name: Column | str, namespace: str = NAMESPACE_X500) -> Column:
                             F.encode(name_col, "UTF-8")))
     variant = F.lower(F.hex(F.conv(F.substring(digest, 17, 1), 16, 10).cast("int")
                             .bitwiseAND(3).bitwiseOR(8)))
-    return F.concat_ws("-",
+    return F.when(name_col.isNotNull(), F.concat_ws("-",
                        F.substring(digest, 1, 8),
                        F.substring(digest, 9, 4),
                        F.concat(F.lit("3"), F.substring(digest, 14, 3)),
                        F.concat(variant, F.substring(digest, 18, 3)),
-                       F.substring(digest, 21, 12))
+                       F.substring(digest, 21, 12)))
 
 
 def uuid3_key(*cols: Column | str, namespace: str = NAMESPACE_X500) -> Column:
