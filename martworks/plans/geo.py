@@ -15,7 +15,7 @@ from martworks.functions.dates import iso_week_monday, parse_ts, parse_ts_micros
 from martworks.functions.geo import parse_decimal_comma
 from martworks.operators.geo import nearby_pairs, nearest_point
 from martworks.operators.relational import latest_by_key
-from martworks.sources.files import read_table
+from martworks.sources.files import read_table, write_partitioned
 from martworks.sources.store import job_store
 
 EVENT_TYPES = ["message", "reaction", "subscription", "user"]
@@ -37,7 +37,7 @@ def enrich_nearest_city(events: DataFrame, cities: DataFrame) -> DataFrame:
 
 def write_by_date(df: DataFrame, path: str, date_col: str = "date") -> DataFrame:
     """Replace the date partitions present in ``df`` and read the table back."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path))
+    write_partitioned(df, path, date_col=date_col)
     return df.sparkSession.read.parquet(path)
 
 

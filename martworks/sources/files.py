@@ -74,9 +74,12 @@ def write_partitioned(df: DataFrame, path: str, date: str | None = None,
     """Stamp the load date (if given) and replace only the dates written.
 
     Dynamic partition overwrite keeps every other date folder untouched.
+    Rows are range-partitioned on the date first, so each task writes a
+    few neighbouring dates (not one small file per task and date), while a
+    large date is still split over several tasks.
     """
     out = df if date is None else df.withColumn(date_col, F.lit(date).cast("date"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.repartitionByRange(F.col(date_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
 
 
