@@ -122,13 +122,13 @@ def scd2_versions(events: DataFrame, key: Sequence[str], tracked: Sequence[str],
                   from_col: str = "active_from", to_col: str = "active_to") -> DataFrame:
     """Versions of a slowly changing dimension from its change events.
 
-    Per key, events are walked in (ts, tiebreak) order; an event whose
+    Per key, events are walked in (ts, tiebreak) order, a NULL time last; an event whose
     tracked values differ (NULL-safe) from the previous event's opens a new
     version, the rest change nothing.  A version ends where the next one
     starts; the open one at ``open_end``.  Reapplying the same events gives
     the same versions, so a repeated load adds nothing.
     """
-    order = [F.col(ts)] + _cols(tiebreak)
+    order = [F.col(ts).asc_nulls_last()] + _cols(tiebreak)
     w = Window.partitionBy(*key).orderBy(*order)
     changed = F.lit(False)
     for c in tracked:
@@ -136,8 +136,9 @@ def scd2_versions(events: DataFrame, key: Sequence[str], tracked: Sequence[str],
     flagged = events.withColumn("_first", F.row_number().over(w) == 1).withColumn("_changed", changed)
     starts = flagged.filter(F.col("_first") | F.col("_changed")).drop("_first", "_changed")
     w2 = Window.partitionBy(*key).orderBy(*order)
+    is_last = F.lead(F.lit(1)).over(w2).isNull()
     return (starts.withColumn(from_col, F.col(ts))
-            .withColumn(to_col, F.coalesce(F.lead(ts).over(w2), F.lit(open_end).cast("timestamp_ntz"))))
+            .withColumn(to_col, F.when(is_last, F.lit(open_end).cast("timestamp_ntz")).otherwise(F.lead(ts).over(w2))))
 
 
 def scd2_apply(dim: DataFrame | None, changes: DataFrame, key: Sequence[str], tracked: Sequence[str],
@@ -221,11 +222,11 @@ def upsert_dimension(dim: DataFrame | None, source: DataFrame, natural_key: Sequ
     ids = dim.select(*natural_key, id_col)
     if update:
         matched = source.join(ids, list(natural_key)).select(*cols)
-        kept = dim.join(source.select(*natural_key), list(natural_key), "left_anti")
+        kept = dim.join(source.select(*natural_key), list(natural_key), "left_anti").select(*cols)
         base = kept.unionByName(matched)
     else:
         base = dim
-    new = source.join(ids, list(natural_key), "left_anti")
+    new = source.join(ids, list(natural_key), "left_anti").select(*source.columns)
     numbered = global_row_number(new, order, name="_seq")
     start = dim.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
     numbered = numbered.withColumn(id_col, F.col("_seq") + F.lit(int(start))).drop("_seq")

@@ -231,7 +231,7 @@ def dim_products_scd2(entity_docs: DataFrame) -> DataFrame:
     first later document that drops or changes it.
     """
     ev = restaurant_events(entity_docs)
-    w = Window.partitionBy("restaurant_id").orderBy("update_ts", "id")
+    w = Window.partitionBy("restaurant_id").orderBy(F.col("update_ts").asc_nulls_last(), "id")
     docs = ev.withColumn("seq", F.row_number().over(w))
     items = (docs.select("restaurant_id", "seq", "update_ts", F.posexplode("d.menu").alias("pos", "m"))
              .select("restaurant_id", "seq", "update_ts", "pos", F.col("m._id").alias("product_id"),
@@ -545,7 +545,8 @@ def settlement_refresh(mart: DataFrame | None, orders_seen: DataFrame, entities_
     o = orders_seen.join(affected_ids, "object_id", "left_semi")
     b = bonus_seen.withColumn("_oid", F.get_json_object("event_value", "$.order_id")).join(
         affected_ids.withColumnRenamed("object_id", "_oid"), "_oid", "left_semi").drop("_oid")
-    recomputed = settlement_report(o, entities_seen, b).join(touched, SETTLEMENT_KEYS, "left_semi")
+    full = settlement_report(o, entities_seen, b)
+    recomputed = full.join(touched, SETTLEMENT_KEYS, "left_semi").select(*full.columns)
     if mart is None:
         return recomputed
     return mart.join(touched, SETTLEMENT_KEYS, "left_anti").select(*recomputed.columns).unionByName(recomputed)

@@ -72,18 +72,18 @@ DIM_RESTAURANTS_SCD2_SQL = f"""
 WITH r AS (SELECT object_id, update_ts, id, object_value->>'$.name' AS name FROM entity_docs
            WHERE collection = 'restaurants' AND {_IS_OBJ.format(c='object_value')}),
 f AS (SELECT *, row_number() OVER w AS rn, lag(name) OVER w AS prev FROM r
-      WINDOW w AS (PARTITION BY object_id ORDER BY update_ts, id)),
+      WINDOW w AS (PARTITION BY object_id ORDER BY update_ts NULLS LAST, id)),
 s AS (SELECT * FROM f WHERE rn = 1 OR name IS DISTINCT FROM prev)
 SELECT object_id AS restaurant_id, name AS restaurant_name, update_ts AS active_from,
-       coalesce(lead(update_ts) OVER (PARTITION BY object_id ORDER BY update_ts, id),
-                TIMESTAMP '2099-12-31 00:00:00') AS active_to
-FROM s
+       CASE WHEN lead(id) OVER w2 IS NULL THEN TIMESTAMP '2099-12-31 00:00:00' ELSE lead(update_ts) OVER w2 END
+         AS active_to
+FROM s WINDOW w2 AS (PARTITION BY object_id ORDER BY update_ts NULLS LAST, id)
 """
 
 DIM_PRODUCTS_SCD2_SQL = f"""
 WITH r AS (SELECT object_id AS rid, update_ts, id, object_value AS v FROM entity_docs
            WHERE collection = 'restaurants' AND {_IS_OBJ.format(c='object_value')}),
-d AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY update_ts, id) AS seq FROM r),
+d AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY update_ts NULLS LAST, id) AS seq FROM r),
 i0 AS (SELECT rid, seq, update_ts, unnest(CAST(v->'$.menu' AS JSON[])) AS m,
               generate_subscripts(CAST(v->'$.menu' AS JSON[]), 1) AS pos FROM d),
 i1 AS (SELECT rid, seq, update_ts, m->>'$._id' AS pid, m->>'$.name' AS name,

@@ -38,7 +38,7 @@ def enrich_nearest_city(events: DataFrame, cities: DataFrame) -> DataFrame:
 def write_by_date(df: DataFrame, path: str, date_col: str = "date") -> DataFrame:
     """Replace the date partitions present in ``df`` and read the table back."""
     write_partitioned(df, path, date_col=date_col)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def geo_events_nearest_city_job(spark: SparkSession, root: str) -> DataFrame:
@@ -53,18 +53,20 @@ def user_geo_mart(enriched: DataFrame) -> DataFrame:
     events, NULL city counted, ties to the latest) and the whole route.
 
     Route lists are built with a partial ``collect_list`` and sorted once per
-    user; the home city is chosen from per-(user, city) counts.
+    user; the home city is chosen from per-(user, city) counts.  Events at
+    the same time and id are ordered by city, so the result is
+    deterministic.
     """
     e = (enriched.filter(F.col("event.message_from").isNotNull())
          .select(F.col("event.message_from").alias("user_id"), F.col("event.message_id").alias("mid"),
                  parse_ts_micros(F.col("event.message_ts")).alias("ts"), "city")
          .filter(F.col("ts").isNotNull()))
-    order = F.struct("ts", "mid")
+    order = F.struct("ts", "mid", "city")
     last = e.groupBy("user_id").agg(
         F.max_by(F.struct("city", "ts"), order).alias("last"),
         F.sort_array(F.collect_list(F.struct("ts", "mid", "city"))).alias("route"))
-    counts = e.groupBy("user_id", "city").agg(F.count(F.lit(1)).alias("n"), F.max(order).alias("latest"))
-    home = counts.groupBy("user_id").agg(F.max_by("city", F.struct("n", "latest")).alias("home_city"))
+    counts = e.groupBy("user_id", "city").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("ts", "mid")).alias("latest"))
+    home = counts.groupBy("user_id").agg(F.max_by("city", F.struct("n", "latest", "city")).alias("home_city"))
     travel = F.filter(F.transform("route", lambda r: r["city"]), lambda c: c.isNotNull())
     return (last.join(home, "user_id")
             .select("user_id", F.col("last.city").alias("act_city"), F.col("last.ts").alias("local_time"),

@@ -30,14 +30,17 @@ e AS (SELECT event.message_from AS user_id, event.message_id AS mid, {_TSF.forma
       FROM en WHERE event.message_from IS NOT NULL),
 e2 AS (SELECT * FROM e WHERE ts IS NOT NULL),
 lst AS (SELECT user_id, city AS act_city, ts AS local_time FROM (
-          SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, mid DESC NULLS LAST) AS rn FROM e2)
+          SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, mid DESC NULLS LAST, city DESC NULLS LAST)
+            AS rn FROM e2)
         WHERE rn = 1),
 pc AS (SELECT user_id, city, count(*) OVER (PARTITION BY user_id, city) AS n,
               row_number() OVER (PARTITION BY user_id, city ORDER BY ts DESC, mid DESC NULLS LAST) AS rk, ts, mid FROM e2),
 hm AS (SELECT user_id, city AS home_city FROM (
-         SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, ts DESC, mid DESC NULLS LAST) AS r2
+         SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, ts DESC, mid DESC NULLS LAST,
+                                      city DESC NULLS LAST) AS r2
          FROM pc WHERE rk = 1) WHERE r2 = 1),
-tr AS (SELECT user_id, coalesce(list(city ORDER BY ts, mid NULLS FIRST) FILTER (WHERE city IS NOT NULL), [])
+tr AS (SELECT user_id, coalesce(list(city ORDER BY ts, mid NULLS FIRST, city NULLS FIRST)
+                                   FILTER (WHERE city IS NOT NULL), [])
               AS travel_array FROM e2 GROUP BY 1)
 SELECT user_id, act_city, local_time, home_city, travel_array, CAST(len(travel_array) AS INTEGER) AS travel_count
 FROM lst JOIN hm USING (user_id) JOIN tr USING (user_id)
