@@ -25,6 +25,7 @@ from martworks.functions.documents import (
     RESTAURANT_SCHEMA, USER_SCHEMA, is_json_object, parse)
 from martworks.operators.loading import (
     assign_surrogate_keys, insert_if_absent, merge_latest, merge_upsert, scd2_versions, upsert_dimension)
+from martworks.operators.quality import check, check_constraints, not_null
 from martworks.operators.relational import global_row_number, latest_by_key, max_with_ties
 from martworks.sources.files import read_table
 from martworks.sources.store import TableStore, job_store
@@ -388,26 +389,20 @@ def delivery_violations(delivery_docs: DataFrame, entity_docs: DataFrame) -> Dat
     j = F.col("j")
     parsed = delivery_docs.select("id", is_json_object("object_value").alias("_ok"),
                                   parse("object_value", DELIVERY_SCHEMA).alias("j"))
-    ok = parsed.filter("_ok")
     bad_parse = parsed.filter(~F.col("_ok")).select(
         "id", F.lit("parse").alias("rule"), F.lit(None).cast("string").alias("order_id"),
         F.lit(None).cast("string").alias("delivery_id"))
-    checks = [(f"not_null_{c}", j[c].isNull()) for c in DELIVERY_NOT_NULL]
-    checks += [("check_rate", (j["rate"] < 1) | (j["rate"] > 5)), ("check_sum", j["sum"] < 0),
-               ("check_tip_sum", j["tip_sum"] < 0)]
-    rules = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
-    row_rules = ok.select("id", j["order_id"].alias("order_id"), j["delivery_id"].alias("delivery_id"),
-                          j["courier_id"].alias("courier_id"), F.explode(F.array_compact(rules)).alias("rule"))
-    dup_ids = (ok.filter(j["delivery_id"].isNotNull()).groupBy(j["delivery_id"].alias("delivery_id"))
-               .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("delivery_id"))
-    flat = ok.select("id", j["order_id"].alias("order_id"), j["delivery_id"].alias("delivery_id"),
-                     j["courier_id"].alias("courier_id"))
-    unique = flat.join(dup_ids, "delivery_id", "left_semi").withColumn("rule", F.lit("unique_delivery_id"))
-    couriers = collection_ids(entity_docs, "couriers").withColumnRenamed("object_id", "courier_id")
-    fk = (flat.filter(F.col("courier_id").isNotNull()).join(couriers, "courier_id", "left_anti")
-          .withColumn("rule", F.lit("fk_courier")))
-    cols = ["id", "rule", "order_id", "delivery_id"]
-    return bad_parse.unionByName(row_rules.select(*cols)).unionByName(unique.select(*cols)).unionByName(fk.select(*cols))
+    ok = parsed.filter("_ok").select("id", *[j[c].alias(c) for c in
+                                             ["order_id", "delivery_id", "courier_id", "order_ts", "delivery_ts",
+                                              "rate", "sum", "tip_sum"]])
+    rules = [not_null(c) for c in DELIVERY_NOT_NULL]
+    rules += [check("check_rate", (F.col("rate") >= 1) & (F.col("rate") <= 5)), check("check_sum", F.col("sum") >= 0),
+              check("check_tip_sum", F.col("tip_sum") >= 0)]
+    couriers = collection_ids(entity_docs, "couriers")
+    _, violations = check_constraints(ok, "id", rules, unique=[["delivery_id"]],
+                                      foreign=[("courier_id", couriers, "object_id", "fk_courier")],
+                                      carry=["order_id", "delivery_id"])
+    return bad_parse.unionByName(violations.select("id", "rule", "order_id", "delivery_id"))
 
 
 def delivery_constraint_check_job(spark: SparkSession, root: str) -> DataFrame:

@@ -45,10 +45,12 @@ def chat_users_clean_job(spark: SparkSession, root: str) -> DataFrame:
     return clean_chat_users(spark.read.parquet(f"{root.rstrip('/')}/chat_users.parquet"))
 
 
-def stage_sources(spark: SparkSession, root: str, store: TableStore, buckets: int = 8) -> DataFrame:
+def stage_sources(spark: SparkSession, root: str, store: TableStore, buckets: int = 8,
+                  counts: bool = True) -> DataFrame | None:
     """Check the four files, then stage each with its declared schema,
     hash-distributed and sorted on its first key.  Returns one row per
-    source with the rows read and staged."""
+    source with the rows read and staged (``counts=False`` skips the two
+    counting passes when only the staged tables are needed)."""
     paths = {name: f"{root.rstrip('/')}/{name}.parquet" for name in SOURCE_SCHEMAS}
     frames = check_files(spark, paths, lambda p: spark.read.schema(
         SOURCE_SCHEMAS[p.rsplit("/", 1)[-1][: -len(".parquet")]]).parquet(p))
@@ -56,8 +58,9 @@ def stage_sources(spark: SparkSession, root: str, store: TableStore, buckets: in
     for name, df in frames.items():
         key = FIRST_KEY[name]
         staged = store.publish(f"stg_{name}", df.repartition(buckets, key), sort_within=[key])
-        stats.append((name, df.count(), staged.count()))
-    return spark.createDataFrame(stats, "source string, rows_read bigint, rows_staged bigint")
+        if counts:
+            stats.append((name, df.count(), staged.count()))
+    return spark.createDataFrame(stats, "source string, rows_read bigint, rows_staged bigint") if counts else None
 
 
 def social_stage_files_job(spark: SparkSession, root: str) -> DataFrame:
@@ -194,7 +197,7 @@ def _run_stamp(spark: SparkSession):
 
 def vault_hubs_job(spark: SparkSession, root: str) -> DataFrame:
     store = job_store(spark, "vault_hubs")
-    stage_sources(spark, root, store)
+    stage_sources(spark, root, store, counts=False)
     users, groups, dialogs, _ = _read_staged(store)
     hubs = {n: store.publish(n, df) for n, df in vault_hubs(users, groups, dialogs, load_dt=_run_stamp(spark)).items()}
     return hub_rows(hubs)
@@ -202,7 +205,7 @@ def vault_hubs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def vault_links_job(spark: SparkSession, root: str) -> DataFrame:
     store = job_store(spark, "vault_links")
-    stage_sources(spark, root, store)
+    stage_sources(spark, root, store, counts=False)
     users, groups, dialogs, log = _read_staged(store)
     links = {n: store.publish(n, df) for n, df in vault_links(users, groups, dialogs, log, load_dt=_run_stamp(spark)).items()}
     return link_rows(links)
@@ -210,7 +213,7 @@ def vault_links_job(spark: SparkSession, root: str) -> DataFrame:
 
 def vault_user_satellites_job(spark: SparkSession, root: str) -> DataFrame:
     store = job_store(spark, "vault_user_sats")
-    stage_sources(spark, root, store)
+    stage_sources(spark, root, store, counts=False)
     users = store.read("stg_chat_users")
     sats = {n: store.publish(n, df) for n, df in vault_user_satellites(users, load_dt=_run_stamp(spark)).items()}
     return (sats["s_user_chatinfo"].select("user_id", "chat_name")
@@ -219,7 +222,7 @@ def vault_user_satellites_job(spark: SparkSession, root: str) -> DataFrame:
 
 def vault_group_satellites_job(spark: SparkSession, root: str) -> DataFrame:
     store = job_store(spark, "vault_group_sats")
-    stage_sources(spark, root, store)
+    stage_sources(spark, root, store, counts=False)
     users, groups = store.read("stg_chat_users"), store.read("stg_chat_groups")
     sats = {n: store.publish(n, df) for n, df in vault_group_satellites(users, groups, load_dt=_run_stamp(spark)).items()}
     return group_satellite_rows(sats)
@@ -227,7 +230,7 @@ def vault_group_satellites_job(spark: SparkSession, root: str) -> DataFrame:
 
 def vault_auth_history_job(spark: SparkSession, root: str) -> DataFrame:
     store = job_store(spark, "vault_auth_history")
-    stage_sources(spark, root, store)
+    stage_sources(spark, root, store, counts=False)
     users, groups, _, log = _read_staged(store)
     sat = store.publish("s_auth_history", vault_auth_history(users, groups, log, load_dt=_run_stamp(spark)))
     return sat.select("user_id", "group_id", "event", "event_dt", "user_id_from")
@@ -238,7 +241,7 @@ def social_vault_load_job(spark: SparkSession, root: str, store: TableStore | No
     order; a second run over the same files inserts nothing.  Returns the
     row count of every vault table."""
     store = store or job_store(spark, "social_vault")
-    stage_sources(spark, root, store)
+    stage_sources(spark, root, store, counts=False)
     users, groups, dialogs, log = _read_staged(store)
     load_dt = _run_stamp(spark)
     tables: dict[str, DataFrame] = {}

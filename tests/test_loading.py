@@ -109,3 +109,19 @@ def test_join_not_in_null_on_right_removes_everything(spark):
 def test_max_with_ties_keeps_all_maxima(spark):
     df = spark.createDataFrame([("a", 3), ("b", 3), ("c", 1)], "k string, n int")
     assert rows(max_with_ties(df, "n")) == [("a", 3), ("b", 3)]
+
+
+def test_check_constraints_rules_unique_and_foreign(spark):
+    from pyspark.sql import functions as F
+
+    from martworks.operators.quality import check, check_constraints, in_domain, max_length, not_null
+
+    df = spark.createDataFrame([(1, "a", 5, "x"), (2, "a", None, "yy"), (3, None, -1, "x"), (4, "b", 2, "q")],
+                               "id int, k string, n int, s string")
+    parent = spark.createDataFrame([("a",)], "k string")
+    valid, bad = check_constraints(df, "id", [not_null("k"), check("check_n", F.col("n") >= 0),
+                                              in_domain("s", ["x", "yy"]), max_length("s", 1)],
+                                   unique=[["k"]], foreign=[("k", parent, "k")])
+    assert rows(bad) == [(1, "unique_k"), (2, "length_s"), (2, "unique_k"), (3, "check_n"), (3, "not_null_k"),
+                         (4, "domain_s"), (4, "fk_k")]
+    assert rows(valid) == []
