@@ -28,7 +28,7 @@ from martworks.operators.loading import (
 from martworks.operators.quality import check, check_constraints, not_null
 from martworks.operators.relational import global_row_number, latest_by_key, max_with_ties
 from martworks.sources.files import read_table
-from martworks.sources.store import TableStore, job_store
+from martworks.sources.store import BucketedTable, TableStore, job_store
 
 ORDER_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 FEE_RATE = 0.25
@@ -92,6 +92,7 @@ def resolved_orders(order_docs: DataFrame, entity_docs: DataFrame) -> DataFrame:
 # staging
 
 STAGING_COLUMNS = ["object_id", "object_value", "update_ts", "id"]
+STAGING_DDL = "object_id string, object_value string, update_ts timestamp_ntz, id bigint"
 
 
 def staging_sources(order_docs: DataFrame, entity_docs: DataFrame, delivery_docs: DataFrame,
@@ -115,30 +116,34 @@ def staging_sources(order_docs: DataFrame, entity_docs: DataFrame, delivery_docs
 
 
 def stage_increment(store: TableStore, name: str, rows: DataFrame, mode: str,
-                    batch_size: int | None = None) -> int:
+                    batch_size: int | None = None, buckets: int = 16) -> int:
     """Load the next id-ordered batch of a source into its staging table.
 
     The batch is the rows above the stored id cursor (at most
     ``batch_size``); the new cursor is committed with the data it covers, so
     a crash repeats a batch at worst, and every mode is idempotent:
     ``upsert`` keeps the greatest (update_ts, id) per object id, ``insert``
-    the smallest id, ``append`` each id once.  Returns the batch row count.
+    the smallest id, ``append`` each id once.  Only the hash buckets of the
+    batch's keys are rewritten.  Returns the batch row count.
     """
-    cursor = store.meta(name).get("cursor")
+    key = ["id"] if mode == "append" else ["object_id"]
+    table = BucketedTable(store, name, key, buckets)
+    cursor = table.meta().get("cursor")
     batch = rows if cursor is None else rows.filter(F.col("id") > F.lit(int(cursor)))
     if batch_size is not None:
         batch = batch.orderBy("id").limit(batch_size)
     stats = batch.agg(F.max("id").alias("m"), F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return 0
-    current = store.read(name)
+    batch = store.publish(f"{name}_batch", batch.select(*STAGING_COLUMNS))
     if mode == "upsert":
-        nxt = merge_latest(current, batch, ["object_id"], ["update_ts", "id"])
-    elif mode == "insert":
-        nxt = insert_if_absent(current, batch, ["object_id"], ["id"])
+        def merge(old, new):
+            return merge_latest(old, new, ["object_id"], ["update_ts", "id"])
     else:
-        nxt = insert_if_absent(current, batch, ["id"], ["id"])
-    store.publish(name, nxt.select(*STAGING_COLUMNS), meta={"cursor": int(stats["m"]), "rows": int(stats["n"])})
+        def merge(old, new):
+            return insert_if_absent(old, new, key, ["id"])
+    table.merge(batch, lambda old, new: merge(old, new).select(*STAGING_COLUMNS),
+                meta={"cursor": int(stats["m"]), "rows": int(stats["n"])})
     return int(stats["n"])
 
 
@@ -146,14 +151,15 @@ def delivery_staging_load_job(spark: SparkSession, root: str, batch_size: int |
                               store: TableStore | None = None) -> DataFrame:
     """Stage all six sources until caught up; one row per (source, object_id)."""
     store = store or job_store(spark, "delivery_staging")
+    batch_size = batch_size or 10_000
     sources = staging_sources(read_table(spark, root, "order_docs"), read_table(spark, root, "entity_docs"),
                               read_table(spark, root, "delivery_docs"), read_table(spark, root, "bonus_events"))
     out = None
     for name, (rows, mode) in sources.items():
-        while stage_increment(store, f"stg_{name}", rows, mode, batch_size):
-            if batch_size is None:
-                break
-        staged = store.read(f"stg_{name}").select(F.lit(name).alias("source"), "object_id", "object_value", "update_ts")
+        while stage_increment(store, f"stg_{name}", rows, mode, batch_size) == batch_size:
+            pass
+        table = BucketedTable(store, f"stg_{name}", ["id"] if mode == "append" else ["object_id"])
+        staged = table.read(STAGING_DDL).select(F.lit(name).alias("source"), "object_id", "object_value", "update_ts")
         out = staged if out is None else out.unionByName(staged)
     return out
 
@@ -701,21 +707,18 @@ def order_incremental_batches_job(spark: SparkSession, root: str, limit: int = 1
 
     store = store or job_store(spark, "order_batches")
     src = read_table(spark, root, "order_docs").select("object_id", "id", "update_ts", "object_value")
+    table = BucketedTable(store, "stg_orders", ["object_id"])
     while True:
-        meta = store.meta("stg_orders")
+        meta = table.meta()
         cursor = meta.get("cursor")
         last = None if cursor is None else [F.lit(cursor[0]).cast("timestamp_ntz"), int(cursor[1])]
         batch_no = int(meta.get("batch_no", 0)) + 1
-        batch = incremental_batch(src, ["update_ts", "id"], last, limit)
-        batch = store.publish("batch_tmp", batch)
+        batch = store.publish("batch_tmp", incremental_batch(src, ["update_ts", "id"], last, limit))
         top = batch.agg(F.max(F.struct("update_ts", "id")).alias("c")).first()["c"]
         if top is None:
             break
-        staged = merge_latest(store.read("stg_orders"), batch.withColumn("batch_no", F.lit(batch_no)),
-                              ["object_id"], ["update_ts", "id"])
-        store.publish("stg_orders", staged, meta={"cursor": [str(top["update_ts"]), int(top["id"])],
-                                                  "batch_no": batch_no})
-    out = store.read("stg_orders")
-    if out is None:
-        return src.limit(0).withColumn("batch_no", F.lit(0))
+        table.merge(batch.withColumn("batch_no", F.lit(batch_no)),
+                    lambda old, new: merge_latest(old, new, ["object_id"], ["update_ts", "id"]),
+                    meta={"cursor": [str(top["update_ts"]), int(top["id"])], "batch_no": batch_no})
+    out = table.read("object_id string, id bigint, update_ts timestamp_ntz, object_value string, batch_no int")
     return out.select("object_id", "id", "update_ts", "object_value", "batch_no")

@@ -125,3 +125,20 @@ def test_check_constraints_rules_unique_and_foreign(spark):
     assert rows(bad) == [(1, "unique_k"), (2, "length_s"), (2, "unique_k"), (3, "check_n"), (3, "not_null_k"),
                          (4, "domain_s"), (4, "fk_k")]
     assert rows(valid) == []
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, store):
+    from martworks.operators.loading import merge_latest
+    from martworks.sources.store import BucketedTable
+
+    t = BucketedTable(store, "stg", ["k"], buckets=8)
+    first = spark.createDataFrame([(f"k{i}", i, 0) for i in range(40)], "k string, v int, o int")
+    t.merge(first, lambda old, new: merge_latest(old, new, ["k"], ["o"]), meta={"cursor": 1})
+    before = t._manifest()
+    update = spark.createDataFrame([("k3", 300, 1), ("new", 1, 1)], "k string, v int, o int")
+    t.merge(update, lambda old, new: merge_latest(old, new, ["k"], ["o"]), meta={"cursor": 2})
+    after = t._manifest()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert 1 <= len(changed) <= 2 and t.meta() == {"cursor": 2}
+    got = dict((r.k, r.v) for r in t.read().collect())
+    assert len(got) == 41 and got["k3"] == 300 and got["new"] == 1 and got["k7"] == 7
