@@ -87,15 +87,17 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
     Rows are range-partitioned on the order and sorted inside each
     partition; each row's position is its partition's offset (a running sum
     over the per-partition counts, one row per partition) plus its position
-    inside the partition.  Both passes read the same range exchange (Spark
-    reuses it within the plan), and with a total ``order`` a recomputed
-    partition numbers its rows identically, so nothing is copied aside.
+    inside the partition.  The ranged rows are checkpointed (to the shared
+    checkpoint folder) so both passes see one split: two separate range
+    exchanges sample their bounds with different seeds and may split the
+    rows differently.  ``order`` must be a total order.
     """
     spark = df.sparkSession
     order_cols = _cols(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = ranged.checkpoint(eager=True)
     ranged = (ranged.withColumn("_pid", F.shiftright("_mid", 33))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

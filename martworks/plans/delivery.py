@@ -116,7 +116,7 @@ def staging_sources(order_docs: DataFrame, entity_docs: DataFrame, delivery_docs
 
 
 def stage_increment(store: TableStore, name: str, rows: DataFrame, mode: str,
-                    batch_size: int | None = None, buckets: int = 16) -> int:
+                    batch_size: int | None = None, buckets: int | None = None) -> int:
     """Load the next id-ordered batch of a source into its staging table.
 
     The batch is the rows above the stored id cursor (at most
@@ -515,16 +515,16 @@ def order_groups(order_docs: DataFrame) -> DataFrame:
                        F.to_date(parse_ts(F.col("g.date"), ORDER_TS_FORMAT)).alias("settlement_date")).distinct()
 
 
-def settlement_refresh(mart: DataFrame | None, orders_seen: DataFrame, entities_seen: DataFrame,
-                       bonus_seen: DataFrame, orders_new: DataFrame, entities_new: DataFrame,
-                       bonus_new: DataFrame) -> DataFrame:
-    """Next settlement mart after a batch, recomputing only touched groups.
+def settlement_delta(mart: DataFrame | None, orders_seen: DataFrame, entities_seen: DataFrame,
+                     bonus_seen: DataFrame, orders_new: DataFrame, entities_new: DataFrame,
+                     bonus_new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Groups a batch touches and their recomputed settlement rows.
 
     Touched groups: those of any seen version of an order that has a new
     row or a new bonus event, or whose user or restaurant has a new
     document.  They are recomputed over the seen rows of the orders that
-    have a version in them, and replace their old rows (a group that no
-    longer qualifies disappears); all other groups are kept as stored.
+    have a version in them; a touched group without a recomputed row no
+    longer qualifies.
     """
     groups = order_groups(orders_seen)
     touched_ids = orders_new.select("object_id").unionByName(
@@ -547,7 +547,12 @@ def settlement_refresh(mart: DataFrame | None, orders_seen: DataFrame, entities_
     b = bonus_seen.withColumn("_oid", F.get_json_object("event_value", "$.order_id")).join(
         affected_ids.withColumnRenamed("object_id", "_oid"), "_oid", "left_semi").drop("_oid")
     full = settlement_report(o, entities_seen, b)
-    recomputed = full.join(touched, SETTLEMENT_KEYS, "left_semi").select(*full.columns)
+    return touched, full.join(touched, SETTLEMENT_KEYS, "left_semi").select(*full.columns)
+
+
+def settlement_refresh(mart: DataFrame | None, *sources: DataFrame) -> DataFrame:
+    """The whole next mart after a batch (touched groups replaced)."""
+    touched, recomputed = settlement_delta(mart, *sources)
     if mart is None:
         return recomputed
     return mart.join(touched, SETTLEMENT_KEYS, "left_anti").select(*recomputed.columns).unionByName(recomputed)
@@ -568,15 +573,21 @@ def settlement_report_incremental_job(spark: SparkSession, root: str, batches: i
     od = store.publish("src_order_docs", id_batches(read_table(spark, root, "order_docs"), batches))
     ed = store.publish("src_entity_docs", id_batches(read_table(spark, root, "entity_docs"), batches))
     be = store.publish("src_bonus_events", id_batches(read_table(spark, root, "bonus_events"), batches))
-    mart = None
+    table = BucketedTable(store, "dm_settlement_report", SETTLEMENT_KEYS)
     for k in range(1, batches + 1):
         seen = [t.filter(F.col("batch") <= k).drop("batch") for t in (od, ed, be)]
         new = [t.filter(F.col("batch") == k).drop("batch") for t in (od, ed, be)]
-        nxt = settlement_refresh(mart, *seen, *new)
+        touched, recomputed = settlement_delta(table.read(), *seen, *new)
         marks = {name: t.filter(F.col("batch") <= k).agg(F.max("id")).first()[0]
                  for name, t in (("order_docs", od), ("entity_docs", ed), ("bonus_events", be))}
-        mart = store.publish("dm_settlement_report", nxt, meta={"batch": k, "high_water": marks})
-    return mart
+
+        def merge(old: DataFrame | None, keys: DataFrame, recomputed=recomputed) -> DataFrame:
+            if old is None:
+                return recomputed
+            return old.join(keys, SETTLEMENT_KEYS, "left_anti").select(*recomputed.columns).unionByName(recomputed)
+
+        table.merge(store.publish("touched_groups", touched), merge, meta={"batch": k, "high_water": marks})
+    return table.read()
 
 
 # --------------------------------------------------------------------------

@@ -157,14 +157,17 @@ class BucketedTable:
     The commit file maps every bucket to the folder holding its rows, so a
     new version references the untouched buckets of the previous one and
     adds folders for the rewritten ones: the work of a load follows the
-    batch, not the table.
+    batch, not the table.  The bucket count defaults to the session's
+    shuffle partitions and is fixed by the table's first commit.
     """
 
-    def __init__(self, store: TableStore, name: str, keys: list[str], buckets: int = 64):
+    def __init__(self, store: TableStore, name: str, keys: list[str], buckets: int | None = None):
         self.store = store
         self.name = name
         self.keys = keys
-        self.buckets = buckets
+        latest = store._latest_commit(name)
+        stored = latest[1].get("bucket_count") if latest else None
+        self.buckets = int(stored or buckets or store.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _manifest(self) -> dict[str, str]:
         latest = self.store._latest_commit(self.name)
@@ -202,7 +205,7 @@ class BucketedTable:
                 manifest[str(t)] = f"{version}/_b={t}"
             else:
                 manifest.pop(str(t), None)
-        record = {"version": version, "buckets": manifest, "meta": meta or {}}
+        record = {"version": version, "buckets": manifest, "bucket_count": self.buckets, "meta": meta or {}}
         if not write_text_file(spark, f"{self.store.path(self.name)}/_commits/{number:010d}.json",
                                json.dumps(record, default=str)):
             raise RuntimeError(f"concurrent commit on table {self.name!r} version {number}")
