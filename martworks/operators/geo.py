@@ -53,7 +53,7 @@ def nearest_point(df: DataFrame, points: DataFrame, lat: str = "lat", lon: str =
 
     ``points`` has (order_key, id, name, lat, lon): distances within
     ``tie_km`` of the smallest are equal and go to the smallest order_key.
-    Rows with a NULL coordinate get NULLs.  The reference set is small and
+    Rows with a NULL coordinate get NULLs.  The set of points is small and
     fixed (its size is checked before it is shipped with the task), so each
     row is matched in a vectorised Arrow batch without a join or a shuffle;
     only the point's position crosses back to the JVM.

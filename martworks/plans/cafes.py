@@ -72,7 +72,7 @@ def check_year_over_year(checks: DataFrame, skip_year: int | None = 2023) -> Dat
 
 def manager_turnover(tenure: DataFrame, names: DataFrame, n: int | None = None) -> DataFrame:
     """Distinct managers per cafe over time, most first; ``n`` limits the
-    list (the original report has no limit despite its title)."""
+    list (by default the whole list is returned)."""
     counts = tenure.groupBy("restaurant_uuid").agg(F.count_distinct("manager_uuid").alias("managers"))
     out = counts.join(names, "restaurant_uuid").orderBy(F.col("managers").desc(), F.col("cafe_name"))
     return out.limit(n) if n else out

@@ -344,9 +344,9 @@ def courier_ledger(delivery_docs: DataFrame, entity_docs: DataFrame, order_docs:
                    per_order: bool = True) -> DataFrame:
     """Courier payout ledger.
 
-    ``per_order=True`` groups by order as well (the grain the original job
-    produces: one row per courier, month and order); ``False`` gives one row
-    per courier and month.  Only deliveries of known orders count.
+    ``per_order=True`` groups by order as well (the established grain: one
+    row per courier, month and order); ``False`` gives one row per courier
+    and month.  Only deliveries of known orders count.
     """
     known_orders = order_docs.select(F.col("object_id").alias("order_id")).distinct()
     d = fact_deliveries(delivery_docs, entity_docs).join(known_orders, "order_id", "left_semi")
@@ -446,8 +446,8 @@ def fact_product_sales(order_docs: DataFrame, entity_docs: DataFrame, bonus_even
     """Per (order, product): quantity, max price and amount of the current
     resolved orders' items that are on a latest menu, with their bonus sums.
 
-    Both sides are aggregated before the join.  The original job inner-joins
-    the bonuses, dropping sales without one; ``keep_unbonused`` keeps them
+    Both sides are aggregated before the join.  By default the bonuses are
+    inner-joined, dropping sales without one; ``keep_unbonused`` keeps them
     with zero bonuses.
     """
     o = orders if orders is not None else resolved_orders(order_docs, entity_docs)

@@ -92,7 +92,7 @@ def _month_week(dt_text) -> tuple:
 
 
 def zone_activity_as_written(enriched: DataFrame, events: DataFrame) -> DataFrame:
-    """The zone mart as originally computed: events with a city paired with
+    """The zone mart in its compatibility form: events with a city paired with
     every event of the same sender, counted by the partner's type, month and
     week (no year).
 

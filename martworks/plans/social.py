@@ -275,7 +275,7 @@ def group_authors(dialogs: DataFrame, users: DataFrame) -> DataFrame:
 
 def group_conversion_top10(group_log: DataFrame, users: DataFrame, groups: DataFrame, dialogs: DataFrame,
                            n: int = 10) -> DataFrame:
-    """The report as originally computed: the first ``n`` (group, added
+    """The report in its compatibility form: the first ``n`` (group, added
     user's registration time) pairs, and added users over authors x 100."""
     reg = users.filter(F.col("registration_dt").isNotNull()).select(F.col("id").alias("user_id"), "registration_dt")
     a = (group_log.filter(F.col("event") == "add").join(reg, "user_id")

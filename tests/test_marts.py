@@ -40,6 +40,7 @@ def _entity(spark, rows_):
 
 
 def test_restaurant_versions_and_reapply(spark):
+    # Made-up restaurant documents, one deliberately truncated.
     t = [dt.datetime(2024, 1, d) for d in (1, 2, 3, 4)]
     docs = _entity(spark, [(1, "restaurants", "r1", json.dumps({"_id": "r1", "name": "A", "menu": []}), t[0]),
                            (2, "restaurants", "r1", json.dumps({"_id": "r1", "name": "B", "menu": []}), t[1]),
@@ -53,6 +54,7 @@ def test_restaurant_versions_and_reapply(spark):
 
 
 def test_delivery_violations(spark):
+    # Made-up courier API rows breaking one rule each, and one truncated document.
     dd = spark.createDataFrame([
         (1, "o1", json.dumps({"order_id": "o1", "delivery_id": "d1", "courier_id": "c1", "order_ts": "2024-01-01 10:00:00.000000",
                               "delivery_ts": "2024-01-01 11:00:00.000000", "rate": 6, "sum": 10.0, "tip_sum": -1})),
