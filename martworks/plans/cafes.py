@@ -62,10 +62,13 @@ def check_year_over_year(checks: DataFrame, skip_year: int | None = 2023) -> Dat
     the change in percent from the unrounded averages."""
     y = checks.filter(F.year("date") != skip_year) if skip_year is not None else checks
     y = y.groupBy(F.year("date").alias("year"), "cafe_id", "cafe_name", "cafe_type").agg(
-        (F.sum("amount") / F.count("amount")).alias("_avg"))
+        F.sum("amount").alias("_sum"), F.count("amount").alias("_n"))
     w = Window.partitionBy("cafe_id").orderBy("year")
-    y = y.withColumn("_prev", F.lag("_avg").over(w))
-    pct = F.when(F.col("_prev") != 0, (F.col("_avg") - F.col("_prev")) / F.col("_prev") * 100)
+    y = (y.withColumn("_psum", F.lag("_sum").over(w)).withColumn("_pn", F.lag("_n").over(w))
+         .withColumn("_avg", F.col("_sum") / F.col("_n")).withColumn("_prev", F.col("_psum") / F.col("_pn")))
+    # Percent from sums and counts, multiplied before the one division, so no rounded quotient is reused.
+    num = (F.col("_sum") * F.col("_pn") - F.col("_psum") * F.col("_n")) * 100
+    pct = F.when(F.col("_psum") != 0, num / (F.col("_psum") * F.col("_n")))
     return y.select("year", "cafe_id", "cafe_name", "cafe_type", money(F.col("_avg"), 2, 12).alias("avg_check"),
                     money(F.col("_prev"), 2, 12).alias("prev_avg_check"), money(pct, 2, 12).alias("change_pct"))
 

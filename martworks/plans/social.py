@@ -283,7 +283,7 @@ def group_conversion_top10(group_log: DataFrame, users: DataFrame, groups: DataF
     pairs = a.groupBy("group_id", "registration_dt").agg(F.count_distinct("user_id").alias("cnt_added_users"))
     top = pairs.orderBy("registration_dt", "group_id").limit(n)
     out = top.join(group_authors(dialogs, users), "group_id")
-    conv = money(F.col("cnt_added_users").cast("decimal(20,0)") / F.col("cnt_users_in_group_with_messages") * 100, 2, 10)
+    conv = money(F.col("cnt_added_users").cast("decimal(20,0)") * 100 / F.col("cnt_users_in_group_with_messages"), 2, 10)
     return out.select("group_id", "registration_dt", F.col("cnt_added_users").cast("bigint"),
                       F.col("cnt_users_in_group_with_messages").cast("bigint"), conv.alias("group_conversion"))
 
@@ -298,7 +298,7 @@ def group_conversion_by_group_age(group_log: DataFrame, users: DataFrame, groups
     out = oldest.join(added, "group_id", "left").join(group_authors(dialogs, users), "group_id", "left")
     added_n = F.coalesce(F.col("cnt_added_users"), F.lit(0))
     authors = F.coalesce(F.col("cnt_users_in_group_with_messages"), F.lit(0))
-    conv = F.when(added_n > 0, money(authors.cast("decimal(20,0)") / added_n * 100, 2, 10))
+    conv = F.when(added_n > 0, money(authors.cast("decimal(20,0)") * 100 / added_n, 2, 10))
     return out.select("group_id", "registration_dt", added_n.cast("bigint").alias("cnt_added_users"),
                       authors.cast("bigint").alias("cnt_users_in_group_with_messages"), conv.alias("group_conversion"))
 
