@@ -63,7 +63,7 @@ def check_year_over_year(checks: DataFrame, skip_year: int | None = 2023) -> Dat
     y = checks.filter(F.year("date") != skip_year) if skip_year is not None else checks
     y = y.groupBy(F.year("date").alias("year"), "cafe_id", "cafe_name", "cafe_type").agg(
         F.sum("amount").alias("_sum"), F.count("amount").alias("_n"))
-    w = Window.partitionBy("cafe_id").orderBy("year")
+    w = Window.partitionBy("cafe_id", "cafe_name", "cafe_type").orderBy(F.col("year").asc_nulls_last())
     y = (y.withColumn("_psum", F.lag("_sum").over(w)).withColumn("_pn", F.lag("_n").over(w))
          .withColumn("_avg", F.col("_sum") / F.col("_n")).withColumn("_prev", F.col("_psum") / F.col("_pn")))
     # Percent from sums and counts, multiplied before the one division, so no rounded quotient is reused.
