@@ -22,6 +22,8 @@ from martworks.operators.relational import global_row_number
 
 BUCKETS = 1 << 14
 TARGET_ROWS = 20_000
+#: The target model starts as the raw one, seen in so many words; few target documents then say little.
+PRIOR = 10 * BUCKETS
 
 # runs of letters and digits, and runs of other signs, are words of their own
 _KINDS = np.where(SPACES == 0, 0, np.where(ALNUM == 1, 1, 2)).astype(np.uint8)
@@ -52,10 +54,11 @@ def fit_ratio(docs: DataFrame) -> np.ndarray:
 
     sums = (docs.select("text", "target").mapInArrow(run, "bucket bigint, raw bigint, target bigint")
             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
-    raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
+    raw, target = np.ones(BUCKETS), np.zeros(BUCKETS)
     for name, total in (("raw", raw), ("target", target)):
         total[sums.column("bucket").to_numpy()] += sums.column(name).to_numpy()
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
+    raw /= raw.sum()
+    return np.log((target + PRIOR * raw) / (target.sum() + PRIOR)) - np.log(raw)
 
 
 def log_weights(docs: DataFrame, ratio: np.ndarray) -> DataFrame:

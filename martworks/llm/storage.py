@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from martworks.session import scratch_root
@@ -17,3 +18,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_root(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder that Spark names, for use in tasks."""
+    if uri.startswith("file:"):
+        uri = uri.removeprefix("file:").removeprefix("//")
+    return (fs.LocalFileSystem(), uri) if uri.startswith("/") else fs.FileSystem.from_uri(uri)
