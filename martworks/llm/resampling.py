@@ -23,7 +23,7 @@ from martworks.operators.relational import global_row_number
 BUCKETS = 1 << 14
 TARGET_ROWS = 20_000
 #: The target model starts as the raw one, seen in so many words; few target documents then say little.
-PRIOR = 10 * BUCKETS
+PRIOR = 64 * BUCKETS
 
 # runs of letters and digits, and runs of other signs, are words of their own
 _KINDS = np.where(SPACES == 0, 0, np.where(ALNUM == 1, 1, 2)).astype(np.uint8)
