@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.llm.storage import stored
+from martworks.llm.vocabulary import count_words
 from martworks.llm.words import ALNUM, ALNUM_LETTERS, Words, split_words, text_slices
 
 WINDOW = 10
@@ -61,27 +62,6 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
     return benchmark.select("item_id", "text").mapInArrow(run, f"item_id {kind}, words array<bigint>").distinct()
 
 
-def count_words(docs: DataFrame, wanted: np.ndarray) -> np.ndarray:
-    """How often the corpus has each of the wanted words (sorted hashes)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(wanted), np.int64)
-        for batch in batches:
-            for _, offsets, data in text_slices(batch.column("text")):
-                hashed = split_words(offsets, data, ALNUM, ALNUM_LETTERS).hash
-                at = np.searchsorted(wanted, hashed)
-                at[at == len(wanted)] = 0
-                total += np.bincount(at[wanted[at] == hashed], minlength=len(wanted))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["word", "n"])
-
-    total = np.zeros(len(wanted), np.int64)
-    if len(wanted):
-        counts = docs.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-        total[counts.column("word").to_numpy()] = counts.column("n").to_numpy()
-    return total
-
-
 def index_windows(part: pa.Table, docs: DataFrame, size: int) -> Windows:
     """File each window of a part under the word that the corpus has least often."""
     lengths = np.array(pc.list_value_length(part.column("words")), np.int64)
@@ -90,7 +70,7 @@ def index_windows(part: pa.Table, docs: DataFrame, size: int) -> Windows:
     words[inside] = np.array(pc.list_flatten(part.column("words")), np.int64).view(np.uint64)
     wanted = np.unique(words[inside])
     rarity = np.full(words.shape, np.iinfo(np.int64).max)
-    rarity[inside] = count_words(docs, wanted)[np.searchsorted(wanted, words[inside])]
+    rarity[inside] = count_words(docs, wanted, False)[np.searchsorted(wanted, words[inside])]
     offset = rarity.argmin(axis=1)
     anchor = words[np.arange(len(words)), offset]
     order = np.argsort(anchor, kind="stable")
