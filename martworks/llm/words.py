@@ -79,11 +79,12 @@ ALNUM_LETTERS = letter_values(ALNUM, True)
 
 
 class Words(NamedTuple):
-    """Words of a slice of rows: the row of each, its hash, and bounds by row."""
+    """Words of a slice of rows: the row, hash and place of each, and bounds by row."""
 
     row: np.ndarray
     hash: np.ndarray
     bounds: np.ndarray  # words of row i: bounds[i]:bounds[i + 1]
+    first: np.ndarray  # first byte of each word
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +115,7 @@ def split_words(offsets: np.ndarray, data: np.ndarray, kinds: np.ndarray, values
     """Words are the longest runs of bytes of one class; class 0 separates them."""
     rows = len(offsets) - 1
     if not len(data):
-        return Words(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(rows + 1, np.int64))
+        return Words(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(rows + 1, np.int64), np.zeros(0, np.int64))
     kind = kinds[data]
     start = kind != 0
     start[1:] &= kind[1:] != kind[:-1]
@@ -122,7 +123,17 @@ def split_words(offsets: np.ndarray, data: np.ndarray, kinds: np.ndarray, values
     start[heads] = kind[heads] != 0
     first = np.flatnonzero(start)
     bounds = np.searchsorted(first, offsets)
-    return Words(np.repeat(np.arange(rows), np.diff(bounds)), runs_hash(values[data], first), bounds)
+    return Words(np.repeat(np.arange(rows), np.diff(bounds)), runs_hash(values[data], first), bounds, first)
+
+
+def stems(words: Words, data: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the first ``size`` bytes of every word, or of all it has."""
+    total, goes_on = np.full(len(words.first), size, np.uint64), np.ones(len(words.first), bool)
+    for i, c in enumerate(constants(size, 23)):
+        value = values[data[np.minimum(words.first + i, len(data) - 1)]]
+        goes_on &= (value != 0) & (words.first + i < len(data))
+        total += np.where(goes_on, value * c, np.uint64(0))
+    return mix(total)
 
 
 def windows(words: Words, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
