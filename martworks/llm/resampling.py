@@ -24,6 +24,7 @@ BUCKETS = 1 << 14
 TARGET_ROWS = 20_000
 #: The target model starts as the raw one, seen in so many words; few target documents then say little.
 PRIOR = 64 * BUCKETS
+STANDARD = 200
 
 # runs of letters and digits, and runs of other signs, are words of their own
 _KINDS = np.where(SPACES == 0, 0, np.where(ALNUM == 1, 1, 2)).astype(np.uint8)
@@ -62,12 +63,17 @@ def fit_ratio(docs: DataFrame) -> np.ndarray:
 
 
 def log_weights(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
-    """(doc_id, log_weight): 0 for a text without words."""
+    """(doc_id, log_weight): 0 for a text without words.
+
+    A text with more than STANDARD features gets its mean ratio for that
+    many, so small errors of the models don't add up with its length.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ratio)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [np.bincount(row, shared.value[bucket], n) for row, bucket, n in _features(batch.column("text"))]
+            sums = [np.bincount(row, shared.value[bucket], n) * np.minimum(1, STANDARD / np.maximum(1, np.bincount(row, minlength=n)))
+                    for row, bucket, n in _features(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.concatenate(sums) if sums else [], pa.float64())], ["doc_id", "log_weight"])
 
