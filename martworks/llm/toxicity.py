@@ -94,17 +94,21 @@ def disguised_spans(offsets: np.ndarray, data: np.ndarray) -> list[tuple[int, in
     letter = (_symbol[data] > 0) & (_symbol[data] < 27)
     lower = np.where(letter, data | 32, data)
     inside = letter | _disguise[data]
-    seeds = np.zeros(len(data), bool)
-    seeds[:-1] = _disguise[data[:-1]] & letter[1:]
-    seeds[:-2] |= letter[:-2] & (lower[:-2] == lower[1:-1]) & (lower[1:-1] == lower[2:])
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
-    runs = edges.reshape(-1, 2)
-    hit = np.unique(np.searchsorted(runs[:, 0], np.flatnonzero(seeds), "right") - 1)
-    spans = [(a, b) for a, b in runs[hit].tolist() if b - a > 3 and letter[a:b].sum() > 1]
+    heads = np.unique(offsets[1:-1])
+    heads = heads[(heads > 0) & (heads < len(data))]
+    before, after = np.append(False, inside[:-1]), np.append(inside[1:], False)
+    before[heads] = after[heads - 1] = False
+    pairs = _disguise[data[:-1]] & letter[1:]
+    pairs[heads - 1] = False
+    triples = letter[:-2] & (lower[:-2] == lower[1:-1]) & (lower[1:-1] == lower[2:])
+    triples[heads[heads < len(data) - 1] - 1] = triples[np.maximum(heads - 2, 0)] = False
+    seeds = np.union1d(np.flatnonzero(pairs), np.flatnonzero(triples))
+    first, last = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    hit = np.unique(np.searchsorted(first, seeds, "right") - 1)
+    spans = [(a, b) for a, b in zip(first[hit].tolist(), last[hit].tolist()) if b - a > 3 and letter[a:b].sum() > 1]
     # single characters with one gap between each two, at least four of them
-    alone = inside.copy()
-    alone[1:] &= ~inside[:-1] & (data[:-1] < 128)
-    alone[:-1] &= ~inside[1:] & (data[1:] < 128)
+    beyond = data >= 128
+    alone = inside & ~before & ~after & ~np.append(False, beyond[:-1]) & ~np.append(beyond[1:], False)
     linked = np.flatnonzero(alone[:-2] & alone[2:] & _gap[data[1:-1]])
     for group in np.split(linked, np.flatnonzero(np.diff(linked) != 2) + 1) if len(linked) else []:
         a, b = int(group[0]), int(group[-1]) + 3
