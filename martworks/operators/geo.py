@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from martworks.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 
-# Upper bound on reference points shipped with each task.
-MAX_INLINE_POINTS = 2_000
-
 
 def _nearest_index_udf(plat, plon, tie_km: float, radius_km: float):
     """Vectorised nearest-point search over a small constant point set.
@@ -53,27 +50,22 @@ def nearest_point(df: DataFrame, points: DataFrame, lat: str = "lat", lon: str =
 
     ``points`` has (order_key, id, name, lat, lon): distances within
     ``tie_km`` of the smallest are equal and go to the smallest order_key.
-    Rows with a NULL coordinate get NULLs.  The set of points is small and
-    fixed (its size is checked before it is shipped with the task), so each
-    row is matched in a vectorised Arrow batch without a join or a shuffle;
-    only the point's position crosses back to the JVM.
+    Rows with a NULL coordinate get NULLs.  The points are a reference table:
+    their coordinates are shipped with the task, so each row is matched in a
+    vectorised Arrow batch without a shuffle, in time proportional to the
+    number of points.  Ids and names join back by position.
     """
-    rows = points.select("order_key", "id", "name", "lat", "lon").limit(MAX_INLINE_POINTS + 1).collect()
-    if len(rows) > MAX_INLINE_POINTS:
-        raise ValueError(f"more than {MAX_INLINE_POINTS} reference points; use a grid join instead")
-    rows = [r for r in rows if r["lat"] is not None and r["lon"] is not None]
+    rows = points.filter("lat IS NOT NULL AND lon IS NOT NULL").select("order_key", "id", "name", "lat", "lon").collect()
     if not rows:
         return df.withColumn(out[0], F.lit(None).cast("string")).withColumn(out[1], F.lit(None).cast("string"))
     rows.sort(key=lambda r: (r["order_key"] is None, r["order_key"] if r["order_key"] is not None else 0, str(r["id"])))
     udf = _nearest_index_udf([r["lat"] for r in rows], [r["lon"] for r in rows], tie_km, EARTH_RADIUS_KM)
-    ids = F.array(*[F.lit(None if r["id"] is None else str(r["id"])).cast("string") for r in rows])
-    names = F.array(*[F.lit(None if r["name"] is None else str(r["name"])).cast("string") for r in rows])
-    i = F.col("_i")
+    text = lambda x: None if x is None else str(x)
+    named = df.sparkSession.createDataFrame([(i, text(r["id"]), text(r["name"])) for i, r in enumerate(rows, 1)],
+                                            f"_i int, `{out[0]}` string, `{out[1]}` string")
     located = F.col(lat).isNotNull() & F.col(lon).isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
     raw = udf(F.col(lat), F.col(lon))
-    # get() is 0-based and NULL-safe; element_at(literal array, NULL) can yield the last element.
-    return (df.withColumn("_i", F.when(located & ~F.isnan(raw), raw.cast("int") - 1))
-            .withColumn(out[0], F.get(ids, i)).withColumn(out[1], F.get(names, i)).drop("_i"))
+    return df.withColumn("_i", F.when(located & ~F.isnan(raw), raw.cast("int"))).join(named, "_i", "left").drop("_i")
 
 
 def grid_cells(lat: Column, lon: Column, cell: float) -> tuple[Column, Column, Column]:

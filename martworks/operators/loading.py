@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martworks.operators.relational import global_row_number, latest_by_key
+from martworks.operators.relational import global_row_number, join_null_safe, latest_by_key
 
 
 def _cols(xs: Sequence[Column | str]) -> list[Column]:
@@ -108,7 +108,7 @@ def assign_surrogate_keys(dim: DataFrame | None, new: DataFrame, natural_key: Se
     candidates = new
     start = 0
     if dim is not None:
-        candidates = new.join(dim.select(*natural_key), list(natural_key), "left_anti")
+        candidates = join_null_safe(new, dim.select(*natural_key), natural_key, "left_anti")
         start = dim.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
     numbered = global_row_number(candidates, order, name="_seq")
     numbered = numbered.withColumn(id_col, F.col("_seq") + F.lit(int(start))).drop("_seq")
@@ -221,12 +221,12 @@ def upsert_dimension(dim: DataFrame | None, source: DataFrame, natural_key: Sequ
     cols = dim.columns
     ids = dim.select(*natural_key, id_col)
     if update:
-        matched = source.join(ids, list(natural_key)).select(*cols)
-        kept = dim.join(source.select(*natural_key), list(natural_key), "left_anti").select(*cols)
+        matched = join_null_safe(source, ids, natural_key).select(*cols)
+        kept = join_null_safe(dim, source.select(*natural_key), natural_key, "left_anti").select(*cols)
         base = kept.unionByName(matched)
     else:
         base = dim
-    new = source.join(ids, list(natural_key), "left_anti").select(*source.columns)
+    new = join_null_safe(source, ids, natural_key, "left_anti").select(*source.columns)
     numbered = global_row_number(new, order, name="_seq")
     start = dim.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
     numbered = numbered.withColumn(id_col, F.col("_seq") + F.lit(int(start))).drop("_seq")

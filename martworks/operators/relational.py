@@ -55,17 +55,26 @@ def union_distinct(*dfs: DataFrame) -> DataFrame:
 
 
 def join_not_in(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:
-    """SQL ``NOT IN (subquery)``: a NULL on the right removes every row."""
+    """SQL ``NOT IN (subquery)``: a NULL on the right removes every row, and a
+    NULL on the left is kept only if the right side is empty."""
     rk = right_key or key
     r = right.select(F.col(rk).alias("_nk"))
+    some = r.limit(1).select(F.lit(True).alias("_some"))
     has_null = r.filter(F.col("_nk").isNull()).limit(1).select(F.lit(True).alias("_has_null"))
-    kept = left.join(r, F.col(key).eqNullSafe(F.col("_nk")), "left_anti").filter(F.col(key).isNotNull())
+    kept = left.join(r, F.col(key) == F.col("_nk"), "left_anti")
+    kept = kept.join(F.broadcast(some), kept[key].isNull(), "left_anti")
     return kept.join(F.broadcast(has_null), how="left_anti")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Equi-join where NULL matches NULL."""
-    return left.join(right, left[key].eqNullSafe(right[key]), how)
+def join_null_safe(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on columns of the same name where NULL matches NULL.
+
+    The keys come once, from the left side.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    r = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    on = [left[k].eqNullSafe(r[f"_right_{k}"]) for k in keys]
+    return left.join(r, on, how).drop(*[f"_right_{k}" for k in keys])
 
 
 def max_with_ties(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -117,9 +126,3 @@ def sort_pg(*specs: tuple[str, bool]) -> list[Column]:
 def page_rows(df: DataFrame, order: Sequence[Column | str], limit: int, offset: int = 0) -> DataFrame:
     """One page of a totally ordered result."""
     return df.orderBy(*_cols(order)).offset(offset).limit(limit)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast only after counting the side; larger sides are left
-    to the planner (sort-merge join, or an adaptive broadcast at run time)."""
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.keys import hash_key
-from martworks.operators.relational import latest_by_key
+from martworks.operators.relational import join_null_safe, latest_by_key
 
 
 def _stamp(df: DataFrame, load_dt, load_src: str) -> DataFrame:
@@ -55,7 +55,7 @@ def load_link(link_table: DataFrame | None, pairs: DataFrame, left: tuple[str, s
     rows = _stamp(rows, load_dt, load_src)
     if link_table is None:
         return rows
-    return link_table.unionByName(rows.join(link_table.select("hk_link"), "hk_link", "left_anti"))
+    return link_table.unionByName(join_null_safe(rows, link_table.select(lc, rc), [lc, rc], "left_anti"))
 
 
 def load_satellite(sat_table: DataFrame | None, stage: DataFrame, parent_key: str, attrs: Sequence[str],

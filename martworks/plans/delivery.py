@@ -149,9 +149,12 @@ def stage_increment(store: TableStore, name: str, rows: DataFrame, mode: str,
 
 def delivery_staging_load_job(spark: SparkSession, root: str, batch_size: int | None = None,
                               store: TableStore | None = None) -> DataFrame:
-    """Stage all six sources until caught up; one row per (source, object_id)."""
+    """Stage all six sources until caught up; one row per (source, object_id).
+
+    Each source loads everything above its cursor in one pass, or in batches
+    of ``batch_size`` rows if that is given.
+    """
     store = store or job_store(spark, "delivery_staging")
-    batch_size = batch_size or 10_000
     sources = staging_sources(read_table(spark, root, "order_docs"), read_table(spark, root, "entity_docs"),
                               read_table(spark, root, "delivery_docs"), read_table(spark, root, "bonus_events"))
     out = None

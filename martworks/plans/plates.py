@@ -10,6 +10,7 @@ time and the direction.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -144,7 +145,7 @@ def score_model(features: DataFrame, model_json: str, loader=LinearSoftmaxModel.
     model = loader(model_json)
     names = model.feature_names_
 
-    def predict(batches):
+    def predict(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         m = loader(model_json)
         for cols in batches:
             frame = pd.concat(cols, axis=1)

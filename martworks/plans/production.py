@@ -38,8 +38,8 @@ def parse_production_line(raw: DataFrame, col: str = "data") -> DataFrame:
     has_comma = F.locate(",", c) > 0
     head = F.when(has_comma, F.substring(c, F.lit(1), last_comma - 1)).otherwise(c)
     first_ws = F.locate(" ", head)
-    name = F.trim(F.regexp_replace(F.when(first_ws > 0, F.substring(head, first_ws + 1, F.lit(100000))), r"\]", ""))
-    qty = F.when(has_comma, F.trim(F.substring(c, last_comma + 1, F.lit(100000))).try_cast("int"))
+    name = F.trim(F.regexp_replace(F.when(first_ws > 0, F.substring(head, first_ws + 1, F.length(c))), r"\]", ""))
+    qty = F.when(has_comma, F.trim(F.substring(c, last_comma + 1, F.length(c))).try_cast("int"))
     return raw.select("*", F.when(pn != "", pn).alias("part_number"), name.alias("product_name"), qty.alias("quantity"))
 
 

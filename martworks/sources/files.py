@@ -71,15 +71,17 @@ def read_raw_lines(spark: SparkSession, path: str | list[str], load_ts) -> DataF
 
 def write_partitioned(df: DataFrame, path: str, date: str | None = None,
                       date_col: str = "date") -> None:
-    """Stamp the load date (if given) and replace only the dates written.
+    """Replace the partitions of a date-partitioned table.
 
-    Dynamic partition overwrite keeps every other date folder untouched.
-    Rows are range-partitioned on the date first, so each task writes a
-    few neighbouring dates (not one small file per task and date), while a
-    large date is still split over several tasks.
+    With ``date`` all rows are that date's, and its folder is replaced, also
+    by nothing.  Otherwise the dates present in ``df`` are replaced and every
+    other stays.  Adaptive execution brings the rows of a date together and
+    splits a large date over several tasks.
     """
-    out = df if date is None else df.withColumn(date_col, F.lit(date).cast("date"))
-    (out.repartitionByRange(F.col(date_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if date is not None:
+        df.drop(date_col).write.mode("overwrite").parquet(f"{path}/{date_col}={date}")
+        return
+    (df.hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
 
 

@@ -30,19 +30,25 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> bool:
-    """Create a small file through the Hadoop API; False if it exists."""
+def write_text_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file through the Hadoop API; False if it exists.
+
+    The text is written under another name first, so a crash leaves no
+    half-written file.
+    """
     fs, hpath = _hadoop_path(spark, path)
-    if not overwrite and fs.exists(hpath):
-        return False
-    try:
-        out = fs.create(hpath, overwrite)
-    except Exception:  # the file appeared between the check and the create
+    if fs.exists(hpath):
         return False
+    folder, name = path.rsplit("/", 1)
+    _, draft = _hadoop_path(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(hpath) or not fs.rename(draft, hpath):  # another writer was first
+        fs.delete(draft, False)
+        return False
     return True
 
 
@@ -82,7 +88,7 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _latest_commit(self, name: str) -> tuple[int, dict[str, Any]] | None:
-        numbers = [int(n.split(".")[0]) for n in list_names(self.spark, f"{self.path(name)}/_commits")
+        numbers = [int(n.split(".")[0]) for n in list_names(self.spark, f"{self.path(name)}/_commits") if not n.startswith(".")
                    if n.endswith(".json") and n.split(".")[0].isdigit()]
         if not numbers:
             return None
