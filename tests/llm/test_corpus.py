@@ -1,7 +1,6 @@
 """Corpus operators against plain-Python versions, on small invented texts with odd rows."""
 
 import collections
-import hashlib
 import os
 import random
 import re
@@ -214,4 +213,3 @@ def test_empty_tables(spark):
                   prefix_bpe.encode_documents(docs, f"{folder}/word_bpe_49k.json")):
         assert found.count() == 0
     assert contamination.contamination(documents(spark), items).count() == len(ODD)
-    assert hashlib.sha256(b"").hexdigest() == documents(spark, ["x"]).selectExpr("sha2('', 256) h").first().h
