@@ -136,7 +136,7 @@ def encode_texts(texts: list[str], table: PieceTable, join_space: bool) -> tuple
     return ids, np.append(0, np.cumsum(size))[np.searchsorted(start, bounds)]
 
 
-def text_lists(column: pa.Array, size: int = SLICE_BYTES // 2) -> Iterator[list[str]]:
+def text_lists(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[list[str]]:
     """Whole texts of a column in lists of about ``size`` characters; null is empty."""
     held: list[str] = []
     total = 0

@@ -163,17 +163,19 @@ def encode_documents(docs: DataFrame, tokenizer: str, digests: bool = False) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, table = load_encoder(shared.value)
+        kind = pa.string() if digests else pa.list_(pa.int32())
         for batch in batches:
-            counts, first, second = [], [], []
+            at = 0
             for texts in text_lists(batch.column("text")):
+                counts, first, second = [], [], []
                 for ids in encode_batch(texts, encoder, table):
                     text = decode(ids, encoder.names)
                     counts.append(len(ids))
                     first.append(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest() if digests else ids.astype(np.int32))
                     second.append(hashlib.sha256(text.encode()).hexdigest() if digests else text)
-            kind = pa.string() if digests else pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(first, kind),
-                                              pa.array(second, pa.string())], names)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(texts)), pa.array(counts, pa.int64()),
+                                                  pa.array(first, kind), pa.array(second, pa.string())], names)
+                at += len(texts)
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["doc_id", "n_tokens", "ids", "decoded"]
     kind = docs.schema["doc_id"].dataType.simpleString()

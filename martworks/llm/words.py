@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+#: Work on a slice takes up to a hundred times its bytes, and each core of an executor runs a task of its own.
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
