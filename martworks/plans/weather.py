@@ -39,9 +39,11 @@ def project_rename(df: DataFrame, keep: list[str], renames: dict[str, str], cons
 
 def weather_observations(table: DataFrame | None, responses: DataFrame, body_col: str = "body") -> DataFrame:
     """Parse, flatten, keep ten fields, rename four and insert rows whose
-    (city, local time) is not stored yet."""
+    (city, local time) is not stored yet.  Of several new readings for one
+    key the smallest by all other fields is taken, so a repeated run agrees."""
     parsed = responses.select(F.from_json(body_col, RESPONSE_SCHEMA).alias("r")).select("r.*")
     rows = project_rename(flatten_struct(parsed), KEEP, RENAMES)
     rows = rows.withColumn("local_time", F.try_to_timestamp(F.col("local_time"), F.lit("yyyy-MM-dd HH:mm"))
                            .cast("timestamp_ntz")).filter(F.col("city").isNotNull() & F.col("local_time").isNotNull())
-    return insert_if_absent(table, rows, ["city", "local_time"])
+    keys = ["city", "local_time"]
+    return insert_if_absent(table, rows, keys, [c for c in rows.columns if c not in keys])
