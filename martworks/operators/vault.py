@@ -1,8 +1,9 @@
 """Data Vault loading: hubs, links and satellites as insert-only merges.
 
 Every hub, link and satellite row carries ``load_dt`` and ``load_src``.
-Keys are hashes of business keys (:func:`martworks.functions.keys.hash_key`),
-so they are the same in every run and in every engine that has MD5.
+Keys are 64-bit xxHash values of hub name and business key, the same in every
+run.  An integer business key is one 8-byte block, which xxHash mixes
+reversibly, so two keys of a hub never share a hash.
 Loading the same stage again inserts nothing.
 """
 
@@ -13,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.keys import hash_key
 from martworks.operators.relational import join_null_safe, latest_by_key
 
 
@@ -22,7 +22,7 @@ def _stamp(df: DataFrame, load_dt, load_src: str) -> DataFrame:
 
 
 def hub_key(hub: str, key: Column | str) -> Column:
-    return hash_key(F.lit(hub), key)
+    return F.xxhash64(F.lit(hub), key)
 
 
 def load_hub(hub_table: DataFrame | None, stage: DataFrame, hub: str, key: str,
@@ -50,7 +50,7 @@ def load_link(link_table: DataFrame | None, pairs: DataFrame, left: tuple[str, s
     """
     (lh, lc), (rh, rc) = left, right
     src = pairs.select(lc, rc).distinct()
-    rows = src.select(hash_key(hub_key(lh, lc), hub_key(rh, rc)).alias("hk_link"),
+    rows = src.select(F.xxhash64(hub_key(lh, lc), hub_key(rh, rc)).alias("hk_link"),
                       hub_key(lh, lc).alias(f"hk_{lc}"), hub_key(rh, rc).alias(f"hk_{rc}"), lc, rc)
     rows = _stamp(rows, load_dt, load_src)
     if link_table is None:

@@ -11,6 +11,10 @@ Inputs are the raw sources as their loaders receive them:
 JSON is parsed once per column with a declared schema; text that is not a
 JSON object never reaches the typed layers.  "Current" documents are the
 greatest (update_ts, id) per object id, chosen with a partial aggregate.
+
+Jobs that keep a table between runs take its ``store``: the stored rows are
+merged with the new documents and keep their ids.  Without one a run starts
+from nothing in a new folder.
 """
 
 from __future__ import annotations
@@ -183,8 +187,8 @@ def dim_users(entity_docs: DataFrame, dim: DataFrame | None = None) -> DataFrame
     return out.select("id", "user_id", "user_name", "user_login")
 
 
-def dim_users_job(spark: SparkSession, root: str) -> DataFrame:
-    store = job_store(spark, "dim_users")
+def dim_users_job(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    store = store or job_store(spark, "dim_users")
     dim = dim_users(read_table(spark, root, "entity_docs"), store.read("dm_users"))
     return store.publish("dm_users", dim)
 
@@ -197,8 +201,8 @@ def dim_couriers(entity_docs: DataFrame, dim: DataFrame | None = None) -> DataFr
     return out.select("id", "courier_id", "courier_name")
 
 
-def dim_couriers_job(spark: SparkSession, root: str) -> DataFrame:
-    store = job_store(spark, "dim_couriers")
+def dim_couriers_job(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    store = store or job_store(spark, "dim_couriers")
     dim = dim_couriers(read_table(spark, root, "entity_docs"), store.read("dm_couriers"))
     return store.publish("dm_couriers", dim)
 
@@ -226,8 +230,8 @@ def dim_restaurants_scd2(entity_docs: DataFrame, dim: DataFrame | None = None) -
     return v.select("restaurant_id", "restaurant_name", "active_from", "active_to")
 
 
-def dim_restaurants_scd2_job(spark: SparkSession, root: str) -> DataFrame:
-    store = job_store(spark, "dim_restaurants")
+def dim_restaurants_scd2_job(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    store = store or job_store(spark, "dim_restaurants")
     dim = dim_restaurants_scd2(read_table(spark, root, "entity_docs"), store.read("dm_restaurants"))
     return store.publish("dm_restaurants", dim)
 
@@ -291,8 +295,8 @@ def dim_orders(order_docs: DataFrame, entity_docs: DataFrame) -> DataFrame:
     return r.select("order_key", F.col("final_status").alias("order_status"), "restaurant_id", "user_id", "order_ts")
 
 
-def dim_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    store = job_store(spark, "dim_orders")
+def dim_orders_job(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    store = store or job_store(spark, "dim_orders")
     src = dim_orders(read_table(spark, root, "order_docs"), read_table(spark, root, "entity_docs"))
     return store.publish("dm_orders", merge_upsert(store.read("dm_orders"), src, ["order_key"]))
 
@@ -324,8 +328,8 @@ def fact_deliveries(delivery_docs: DataFrame, entity_docs: DataFrame) -> DataFra
         "order_id", "delivery_id", "courier_id", "order_ts", "address", "delivery_ts", "rate", "tip_sum", "sum")
 
 
-def fact_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
-    store = job_store(spark, "fact_deliveries")
+def fact_deliveries_job(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    store = store or job_store(spark, "fact_deliveries")
     src = fact_deliveries(read_table(spark, root, "delivery_docs"), read_table(spark, root, "entity_docs"))
     return store.publish("dm_delivery", insert_if_absent(store.read("dm_delivery"), src, ["order_id"]))
 
@@ -380,9 +384,9 @@ def courier_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     return store.publish("dm_courier_ledger", led)
 
 
-def courier_ledger_monthly_job(spark: SparkSession, root: str) -> DataFrame:
+def courier_ledger_monthly_job(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Monthly ledger upserted on (courier_id, settlement_year, settlement_month)."""
-    store = job_store(spark, "courier_ledger_monthly")
+    store = store or job_store(spark, "courier_ledger_monthly")
     led = courier_ledger(read_table(spark, root, "delivery_docs"), read_table(spark, root, "entity_docs"),
                          read_table(spark, root, "order_docs"), per_order=False)
     keys = ["courier_id", "settlement_year", "settlement_month"]
@@ -502,9 +506,9 @@ def settlement_report(order_docs: DataFrame, entity_docs: DataFrame, bonus_event
         money(F.col("_total") - F.col("_bp") - fee).alias("restaurant_reward_sum"))
 
 
-def settlement_report_job(spark: SparkSession, root: str) -> DataFrame:
+def settlement_report_job(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Mart upserted on (restaurant_id, settlement_date)."""
-    store = job_store(spark, "settlement_report")
+    store = store or job_store(spark, "settlement_report")
     rep = settlement_report(read_table(spark, root, "order_docs"), read_table(spark, root, "entity_docs"),
                             read_table(spark, root, "bonus_events"))
     return store.publish("dm_settlement_report", merge_upsert(store.read("dm_settlement_report"), rep, SETTLEMENT_KEYS))

@@ -45,10 +45,10 @@ def chat_users_clean_job(spark: SparkSession, root: str) -> DataFrame:
     return clean_chat_users(spark.read.parquet(f"{root.rstrip('/')}/chat_users.parquet"))
 
 
-def stage_sources(spark: SparkSession, root: str, store: TableStore, buckets: int = 8,
-                  counts: bool = True) -> DataFrame | None:
+def stage_sources(spark: SparkSession, root: str, store: TableStore, counts: bool = True) -> DataFrame | None:
     """Check the four files, then stage each with its declared schema,
-    hash-distributed and sorted on its first key.  Returns one row per
+    hash-distributed and sorted on its first key; adaptive execution sizes
+    the tasks.  Returns one row per
     source with the rows read and staged (``counts=False`` skips the two
     counting passes when only the staged tables are needed)."""
     paths = {name: f"{root.rstrip('/')}/{name}.parquet" for name in SOURCE_SCHEMAS}
@@ -57,7 +57,7 @@ def stage_sources(spark: SparkSession, root: str, store: TableStore, buckets: in
     stats = []
     for name, df in frames.items():
         key = FIRST_KEY[name]
-        staged = store.publish(f"stg_{name}", df.repartition(buckets, key), sort_within=[key])
+        staged = store.publish(f"stg_{name}", df.repartition(key), sort_within=[key])
         if counts:
             stats.append((name, df.count(), staged.count()))
     return spark.createDataFrame(stats, "source string, rows_read bigint, rows_staged bigint") if counts else None

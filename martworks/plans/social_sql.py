@@ -1,8 +1,6 @@
 """DuckDB SQL stating what the social-network queries return (views named
 after the raw tables chat_users, chat_groups, dialogs and group_log)."""
 
-_HK = "CAST(('0x' || substr(md5({hub} || chr(31) || CAST({key} AS VARCHAR)), 1, 15)) AS BIGINT)"
-
 CHAT_USERS_CLEAN_SQL = """
 WITH t AS (SELECT id, trim(chat_name, ' ') AS n, registration_dt, trim(country, ' ') AS c, age FROM chat_users)
 SELECT id, CASE WHEN lower(n) IN ('', 'null') THEN NULL ELSE n END AS chat_name, registration_dt,
@@ -20,11 +18,11 @@ UNION ALL SELECT 'dialogs', count(*), count(*) FROM dialogs
 UNION ALL SELECT 'group_log', count(*), count(*) FROM group_log
 """
 
-VAULT_HUBS_SQL = f"""
-SELECT 'users' AS hub, id AS business_key, {_HK.format(hub="'users'", key='id')} AS hk, registration_dt,
-       's3' AS load_src FROM chat_users
-UNION ALL SELECT 'groups', id, {_HK.format(hub="'groups'", key='id')}, registration_dt, 's3' FROM chat_groups
-UNION ALL SELECT 'dialogs', message_id, {_HK.format(hub="'dialogs'", key='message_id')}, message_ts, 's3' FROM dialogs
+# Without the hash column hk, which DuckDB cannot compute.
+VAULT_HUBS_SQL = """
+SELECT 'users' AS hub, id AS business_key, registration_dt, 's3' AS load_src FROM chat_users
+UNION ALL SELECT 'groups', id, registration_dt, 's3' FROM chat_groups
+UNION ALL SELECT 'dialogs', message_id, message_ts, 's3' FROM dialogs
 """
 
 VAULT_LINKS_SQL = """

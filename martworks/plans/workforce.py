@@ -8,9 +8,11 @@ to be gathered into one list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martworks.operators.relational import join_null_safe
+
 # Planned headcount per role; 63 in total.
 STAFF_PLAN = [("admin", 1), ("master", 2), ("category_1", 19), ("category_2", 15), ("category_3", 10),
               ("category_4", 16)]
@@ -42,23 +44,34 @@ def shift_roster(staff: DataFrame, month: int, keys: tuple[str, ...] = ("departm
 
 def staffing_gaps(staff: DataFrame, plan: list[tuple[str, int]] = STAFF_PLAN,
                   keys: tuple[str, ...] = ("department",)) -> DataFrame:
-    """Planned, filled and vacant positions per role and key, with a total
-    row per key (role NULL); the plan applies to every key value."""
-    plan_rows = F.explode(F.array(*[F.struct(F.lit(r).alias("state"), F.lit(n).alias("planned")) for r, n in plan]))
-    grid = staff.select(*keys).distinct().select(*keys, plan_rows.alias("p")).select(*keys, "p.*")
-    filled = staff.groupBy(*keys, "state").agg(F.count(F.lit(1)).alias("filled"))
-    g = grid.join(filled, [*keys, "state"], "left").fillna(0, ["filled"])
-    per_role = g.withColumn("vacant", F.col("planned") - F.col("filled"))
-    total = per_role.groupBy(*keys).agg(F.sum("planned").alias("planned"), F.sum("filled").alias("filled"),
-                                        F.sum("vacant").alias("vacant")).withColumn("state", F.lit(None).cast("string"))
-    cols = [*keys, "state", "planned", "filled", "vacant"]
-    return per_role.select(*cols).unionByName(total.select(*cols))
+    """Planned, filled and vacant positions per role and key value, with the
+    employees who fill them and their hour balances.
+
+    One row per employee, or one with a NULL ``id`` for a planned role that
+    nobody fills; a row with a NULL role and ``id`` has the totals of a key
+    value.  The plan applies to every key value, NULL too; a role outside the
+    plan has 0 planned positions.
+    """
+    roles = F.explode(F.array(*[F.struct(F.lit(r).alias("state"), F.lit(n).alias("planned")) for r, n in plan]))
+    planned = staff.select(*keys).distinct().select(*keys, roles.alias("p")).select(*keys, "p.*", F.lit(0).alias("filled"))
+    filled = staff.select(*keys, F.coalesce("state", F.lit("none")).alias("state"), F.lit(0).alias("planned"),
+                          F.lit(1).alias("filled"))
+    counts = [F.sum("planned").alias("planned"), F.sum("filled").alias("filled"),
+              (F.sum("planned") - F.sum("filled")).alias("vacant")]
+    positions = planned.unionByName(filled)
+    people = staff.select(*keys, F.coalesce("state", F.lit("none")).alias("state"), "id", "name", *_hours())
+    per_role = join_null_safe(positions.groupBy(*keys, "state").agg(*counts), people, [*keys, "state"], "left")
+    totals = positions.groupBy(*keys).agg(*counts)
+    return per_role.unionByName(totals, allowMissingColumns=True)
+
+
+def _hours() -> list[Column]:
+    owed = F.coalesce(F.col("redh"), F.lit(0))
+    return [owed.alias("hours_owed"), F.coalesce(F.col("greenh"), F.lit(0)).alias("hours_banked"),
+            (owed > OWED_HOURS_LIMIT).alias("over_limit")]
 
 
 def hour_balances(staff: DataFrame) -> DataFrame:
     """Hours owed and banked per employee (NULL as 0), flagged when the owed
     hours pass the limit stated in the reminders."""
-    owed = F.coalesce(F.col("redh"), F.lit(0))
-    banked = F.coalesce(F.col("greenh"), F.lit(0))
-    return staff.select("id", "name", "department", owed.alias("hours_owed"), banked.alias("hours_banked"),
-                        (owed > OWED_HOURS_LIMIT).alias("over_limit"))
+    return staff.select("id", "name", "department", *_hours())

@@ -1,10 +1,10 @@
-"""Cars, stock, production and weather on a few invented rows with expected values."""
+"""Cars, stock, staff, calendar, production and weather on a few invented rows with expected values."""
 
 import datetime
 import json
 from decimal import Decimal
 
-from martworks.plans import cars, production, weather
+from martworks.plans import cars, production, retail, weather, workforce
 
 DAY = datetime.datetime(2022, 3, 5)
 
@@ -74,3 +74,25 @@ def test_weather_keeps_stored_and_smallest_new_reading(spark):
     later = spark.createDataFrame([body("Oslo", "2024-01-01 10:00", 0.0), body("Oslo", "2024-01-01 10:15", 4.0),
                                    body(None, "2024-01-01 10:15", 4.0), ("{broken",)], "body string")
     assert sorted(r.current_temp_c for r in weather.weather_observations(table, later).collect()) == [1.0, 4.0]
+
+
+def test_staffing_gaps_name_employees_and_hours(spark):
+    staff = spark.createDataFrame(
+        [(1, "Ann", 20, None, "cook", "A"), (2, "Bob", None, 3, "cook", "A"), (3, "Cid", 1, 1, "cook", None),
+         (4, "Dee", 0, 0, None, "A")],
+        "id int, name string, redh int, greenh int, state string, department string")
+    got = {(r.department, r.state, r.name): (r.planned, r.filled, r.vacant, r.hours_owed, r.hours_banked, r.over_limit)
+           for r in workforce.staffing_gaps(staff, [("cook", 3), ("boss", 1)]).collect()}
+    assert got == {
+        ("A", "cook", "Ann"): (3, 2, 1, 20, 0, True), ("A", "cook", "Bob"): (3, 2, 1, 0, 3, False),
+        ("A", "boss", None): (1, 0, 1, None, None, None), ("A", "none", "Dee"): (0, 1, -1, 0, 0, False),
+        ("A", None, None): (4, 3, 1, None, None, None),
+        (None, "cook", "Cid"): (3, 1, 2, 1, 1, False), (None, "boss", None): (1, 0, 1, None, None, None),
+        (None, None, None): (4, 1, 3, None, None, None)}
+
+
+def test_calendar_spans_all_events(spark):
+    events = spark.createDataFrame([(datetime.datetime(2051, 12, 31, 9),), (None,), (datetime.datetime(2052, 1, 2),)],
+                                   "at timestamp_ntz")
+    assert [r.date_id for r in retail.calendar_of(events, "at").orderBy("date_id").collect()] == [20511231, 20520101, 20520102]
+    assert retail.calendar_of(events.limit(0), "at").count() == 0
