@@ -18,13 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.llm.storage import stored
 from martworks.llm.words import ALNUM, ALNUM_LETTERS, split_words, stems, text_slices
 
 #: Labelled rows that fit the word weights, chosen by hash, and words kept at most.
 TRAINING_ROWS = 20_000
 LEXICON = 10_000
-#: A word marks toxic texts if its log odds, its number of them and its share in them reach these.
-LEAST_ODDS, LEAST_TEXTS, LEAST_SHARE = 3.5, 4, 0.03
+#: A word marks toxic texts if its log odds and its number of them reach these.
+LEAST_ODDS, LEAST_TEXTS = 3.5, 4
+#: It does so for sure if its log odds less so many standard errors reach the second number.
+ERRORS, SURE_ODDS = 3, 2.5
 #: Beginnings of words, in bytes, that count beside whole words: insults are inflected and compounded.
 STEMS = (4, 6)
 
@@ -155,40 +158,59 @@ class Lexicon(NamedTuple):
     prior: float
 
 
-def fit_lexicon(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> Lexicon:
-    """Learn word weights from (doc_id, toxic) rows, at most TRAINING_ROWS of them."""
-    chosen = (labels.select(F.col("doc_id").alias("_id"), "toxic").filter("_id IS NOT NULL AND toxic IS NOT NULL")
-              .groupBy("_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("_id")).limit(TRAINING_ROWS))
-    rows = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_id"]).select("text", "toxic").dropDuplicates()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _marking_words(rows: DataFrame, model: np.ndarray, known: np.ndarray, least: str) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """Words, log odds, texts and toxic texts of the rows that hold no ``known`` word.
+
+    ``least`` is the condition on ``odds`` and their standard ``error``.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast((model, known))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, known = shared.value
         for batch in batches:
             toxic = np.array(batch.column("toxic"), np.int64)
-            found, at = [], 0
-            for row, hashed, n in _restored_words(batch.column("text"), shared.value):
+            rest, found, at = np.ones(len(toxic), bool), [], 0
+            for row, hashed, n in _restored_words(batch.column("text"), model):
                 order = np.lexsort((hashed, row))
-                row, hashed = row[order], hashed[order]
-                new = np.ones(len(row), bool)
-                new[1:] = (row[1:] != row[:-1]) | (hashed[1:] != hashed[:-1])
-                found.append((hashed[new], toxic[at + row[new]]))
+                row, hashed = at + row[order], hashed[order]
+                rest[row[np.isin(hashed, known)]] = False
+                new = rest[row]
+                new[1:] &= (row[1:] != row[:-1]) | (hashed[1:] != hashed[:-1])
+                found.append((hashed[new], toxic[row[new]]))
                 at += n
             # hash 0 counts the texts themselves
-            found.append((np.zeros(len(toxic), np.uint64), toxic))
+            found.append((np.zeros(rest.sum(), np.uint64), toxic[rest]))
             words, place = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
             marks = np.bincount(place, np.concatenate([f[1] for f in found]), len(words)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(np.bincount(place, minlength=len(words))),
                                               pa.array(marks)], ["word", "n", "toxic"])
 
-    counts = rows.mapInArrow(run, "word bigint, n bigint, toxic bigint").groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).filter(f"word = 0 OR toxic >= {LEAST_TEXTS}")
-    kept = counts.orderBy((F.col("word") == 0).desc(), (F.col("toxic") / F.col("n")).desc(), F.col("toxic").desc(), "word").limit(LEXICON).toArrow()
-    word, n, toxic = (kept.column(c).to_numpy() for c in ("word", "n", "toxic"))
-    total, marked = (int(x[word == 0].sum()) for x in (n, toxic))
-    odds = np.log((toxic + 0.5) / (marked + 1)) - np.log((n - toxic + 0.5) / (total - marked + 1))
-    strong = (word != 0) & (odds >= LEAST_ODDS) & (toxic >= LEAST_SHARE * marked)
-    order = np.argsort(word[strong].view(np.uint64))
-    return Lexicon(word[strong].view(np.uint64)[order], odds[strong][order], float(np.log((marked + 0.5) / (total - marked + 0.5))))
+    counts = stored(rows.mapInArrow(run, "word bigint, n bigint, toxic bigint").groupBy("word").agg(
+        F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).filter(f"word = 0 OR toxic >= {LEAST_TEXTS}"), "toxic-words")
+    texts = counts.filter("word = 0").first()
+    total, marked = (texts.n, texts.toxic) if texts else (0, 0)
+    inside, outside = F.col("toxic") + 0.5, F.col("n") - F.col("toxic") + 0.5
+    odds = F.log(inside / (marked + 1)) - F.log(outside / (total - marked + 1))
+    kept = (counts.filter("word != 0").select("word", odds.alias("odds"), F.sqrt(1 / inside + 1 / outside).alias("error"))
+            .filter(f"odds >= {LEAST_ODDS} AND {least}").orderBy(F.expr(f"odds - {ERRORS} * error").desc(), "word").limit(LEXICON).toArrow())
+    return kept.column("word").to_numpy().view(np.uint64), kept.column("odds").to_numpy(), total, marked
+
+
+def fit_lexicon(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> Lexicon:
+    """Learn word weights from (doc_id, toxic) rows, at most TRAINING_ROWS of them.
+
+    Words that mark toxic texts for sure come first.  Rarer ones are learned
+    from the texts without any of these: many words only come along with an
+    insult, and each of them would flag clean texts.
+    """
+    chosen = (labels.select(F.col("doc_id").alias("_id"), "toxic").filter("_id IS NOT NULL AND toxic IS NOT NULL")
+              .groupBy("_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("_id")).limit(TRAINING_ROWS))
+    rows = stored(docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_id"]).select("text", "toxic").dropDuplicates(), "toxic-rows")
+    sure, odds, total, marked = _marking_words(rows, model, np.zeros(0, np.uint64), f"odds - {ERRORS} * error >= {SURE_ODDS}")
+    rare, rare_odds, _, _ = _marking_words(rows, model, sure, "true")
+    words, odds = np.concatenate([sure, rare]), np.concatenate([odds, rare_odds])
+    order = np.argsort(words)
+    return Lexicon(words[order], odds[order], float(np.log((marked + 0.5) / (total - marked + 0.5))))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -148,6 +148,14 @@ def test_toxicity_finds_disguised_words(spark):
     assert scores[120].score == scores[121].score < 0.3
 
 
+def test_rare_insult_counts_among_many_toxic_texts(spark):
+    # the insults are made up for the test; zorgolin stands in 5 of 200 toxic texts
+    texts = [prose(8) + (" zorgolin" if i < 20 else " vumpatz") * (i % 4 == 0) for i in range(800)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")
+    scores = by_id(toxicity.score_toxicity(documents(spark, texts + [prose(8) + " zorgolin", prose(8)]), labels))
+    assert scores[800].score > 0.5 > 0.3 > scores[801].score
+
+
 def test_licence_phrases(spark):
     texts = ODD + ["x CC-BY 4 General Public\nLicense all rights all Rights reserved", "Released under the MIT License. cc by",
                    "general public", "license"]
