@@ -27,14 +27,16 @@ SITES = (
     ("org", "/fr/", "allow"),
 )
 
-#: (literal words, pattern over host and path): urls blocked when no site rule fits.
-PATTERNS = (
-    ("spam farm", r"^([^/]*\.)?spam-farm\."),
-    ("adult", r"^([^/]*[.-])?adult[.-]"),
-    ("free bets", r"^([^/]*\.)?free-bets\."),
-    ("casino", r"^([^/]*[.-])?casino[.-]"),
-    ("porn", r"^([^/]*[.-])?porn[.-]"),
-)
+#: Words that mark unwanted hosts by category; one blocks where it stands alone between dots and hyphens.
+HOST_WORDS = {
+    "pharmacy": "cialis drugstore levitra painkillers pharmacy pills steroids tramadol viagra xanax",
+    "advertising": "adclick adnetwork ads adserver adservice advert advertising adverts affiliates banners clicktracking "
+                   "popads popunder popups publicidad telemetry tracker trackers tracking werbung",
+    "gambling": "apuestas baccarat bet bets betting blackjack casino casinos gambling jackpot kasino poker roulette slots "
+                "sportsbook tragamonedas wetten",
+    "adult": "adult camgirls erotic erotica erotik escort escorts hentai milf nudes porn porno pornos sex sexcam sexcams xxx",
+    "spam": "clickbait keygen linkfarm payday replica replicas spam warez",
+}
 
 
 def site_rule(host: str, path: str, verdict: str) -> tuple[str, str, str, str, int]:
@@ -46,11 +48,26 @@ def site_rule(host: str, path: str, verdict: str) -> tuple[str, str, str, str, i
     return host + path, words, rf"^([^/]*\.)?{re.escape(host)}{re.escape(path)}", verdict, 1 + len(host + path)
 
 
-def rule_table(spark: SparkSession, sites: Iterable[tuple[str, str, str]] = SITES,
-               patterns: Iterable[tuple[str, str]] = PATTERNS) -> DataFrame:
-    """Rules as rows; a longer site rule has a higher priority, patterns have 0."""
-    rows = [site_rule(*s) for s in sites] + [(None, words, pattern, "block", 0) for words, pattern in patterns]
-    return spark.createDataFrame(rows, "name string, words string, pattern string, verdict string, priority int")
+def host_word_table(spark: SparkSession) -> DataFrame:
+    """The built-in (category, word) rows."""
+    return spark.createDataFrame([(c, w) for c, words in HOST_WORDS.items() for w in words.split()], "category string, word string")
+
+
+def rule_table(spark: SparkSession, sites: Iterable[tuple[str, str, str]] = SITES, host_words: DataFrame | None = None) -> DataFrame:
+    """Rules as rows; a longer site rule has a higher priority, host words have 0.
+
+    ``host_words`` (category, word), such as a stored block list, replaces the
+    built-in words.  A word is ASCII, as hosts are, and may have dots and
+    hyphens inside.
+    """
+    named = spark.createDataFrame([site_rule(*s) for s in sites],
+                                  "name string, words string, pattern string, verdict string, priority int")
+    word = F.lower(F.trim("word"))
+    blocked = (host_words or host_word_table(spark)).select("category", word.alias("word")).filter("word != ''").distinct().select(
+        F.lit(None).cast("string").alias("name"), F.trim(F.regexp_replace("word", "[^a-z0-9]+", " ")).alias("words"),
+        F.concat(F.lit(r"^([^/]*[.@-])?\Q"), "word", F.lit(r"\E([.:/-]|$)")).alias("pattern"),
+        F.lit("block").alias("verdict"), F.lit(0).alias("priority"), "category")
+    return named.withColumn("category", F.lit(None).cast("string")).unionByName(blocked)
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -87,6 +104,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
         "page_id", "host", "path", F.col("best.name").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))
 
 
-def judged_urls_job(spark: SparkSession, root: str) -> DataFrame:
-    """Judge the urls of the ``pages`` table with the built-in rules."""
-    return judge_urls(spark.read.parquet(f"{root}/pages.parquet"), rule_table(spark))
+def judged_urls_job(spark: SparkSession, root: str, host_words: DataFrame | None = None) -> DataFrame:
+    """Judge the urls of the ``pages`` table, with the built-in host words if none are given."""
+    return judge_urls(spark.read.parquet(f"{root}/pages.parquet"), rule_table(spark, host_words=host_words))

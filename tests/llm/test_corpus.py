@@ -178,6 +178,18 @@ def test_url_rules(spark):
     assert found[8].verdict == "block" and found[0].verdict == "allow" and (found[3].host, found[3].path) == ("a.example.net", "/en/x")
 
 
+def test_unwanted_hosts_by_category(spark):
+    # made-up hosts
+    blocked = ["http://best-pharmacy.example/x", "http://ads.shop.example", "https://a.poker-room.example:80/", "http://x.porn", "http://Spam.example/"]
+    allowed = ["http://pillsbury.example/", "http://shop.example/ads/poker", "http://essex.example/", "http://roads.example/"]
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    found = by_id(url_rules.judge_urls(pages, url_rules.rule_table(spark)), "page_id")
+    assert [found[i].verdict for i in range(9)] == ["block"] * 5 + ["allow"] * 4
+    own = spark.createDataFrame([("shops", "Shop.example"), ("shops", None)], "category string, word string")
+    found = by_id(url_rules.judge_urls(pages, url_rules.rule_table(spark, host_words=own)), "page_id")
+    assert [i for i in range(9) if found[i].verdict == "block"] == [1, 6]
+
+
 def test_contamination_spans(spark):
     item = prose(14)
     items = spark.createDataFrame([(1, item), (2, "only three words"), (3, None), (4, ""), (10, item)], "item_id long, text string")
