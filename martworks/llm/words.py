@@ -169,3 +169,32 @@ def shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(np.concatenate([row, short]), kind="stable")
         row, hashed = np.concatenate([row, short])[order], np.concatenate([hashed, whole])[order]
     return row, hashed
+
+
+def join_words(offsets: np.ndarray, data: np.ndarray, words: Words, kinds: np.ndarray, keep: np.ndarray) -> pa.Array:
+    """The words of each row that ``keep`` marks, joined by one space.
+
+    For words of a single class: whatever separates them is dropped.
+    """
+    inside = kinds[data] != 0
+    edge = np.zeros(len(data) + 1, bool)
+    edge[words.first] = True
+    word = np.cumsum(edge[:-1]) - 1
+    kept = np.flatnonzero(keep)
+    taken = inside & keep[word] if len(keep) else inside
+    # a kept word with a kept successor in its row ends before a separator, which becomes the space
+    joined = kept[:-1][words.row[kept[:-1]] == words.row[kept[1:]]]
+    length = np.bincount(word[inside], minlength=len(keep)) if len(keep) else np.zeros(0, np.int64)
+    space = words.first[joined] + length[joined]
+    taken[space] = True
+    out = data.copy()
+    out[space] = 32
+    ends = np.concatenate([[0], np.cumsum(taken)])[offsets]
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(ends.astype(np.int64)),
+                                            pa.py_buffer(out[taken])).cast(pa.string())
+
+
+def listed(cuts: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    """Lists of structs: row i has the values from cuts[i] to cuts[i + 1]."""
+    structs = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in fields.values()], names=list(fields))
+    return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), structs)
