@@ -493,11 +493,16 @@ def settlement_report(order_docs: DataFrame, entity_docs: DataFrame, bonus_event
     sales = fact_product_sales(order_docs, entity_docs, bonus_events, orders=o)
     closed = o.filter(F.col("final_status") == "CLOSED").select(
         "order_key", "restaurant_id", F.to_date(parse_ts("date_text", ORDER_TS_FORMAT)).alias("settlement_date"))
-    g = sales.join(closed, "order_key").groupBy(*SETTLEMENT_KEYS).agg(
-        F.count_distinct("order_key").alias("orders_count"), F.sum("total_sum").alias("_total"),
-        F.sum("bonus_payment").alias("_bp"), F.sum("bonus_grant").alias("_bg"))
     names = latest_documents(entity_docs, "restaurants", RESTAURANT_SCHEMA).select(
         F.col("object_id").alias("restaurant_id"), F.col("d.name").alias("restaurant_name"))
+    return settle(sales.join(closed, "order_key"), names)
+
+
+def settle(sales: DataFrame, names: DataFrame) -> DataFrame:
+    """Settlement rows from the sales of closed orders (with restaurant_id and settlement_date)."""
+    g = sales.groupBy(*SETTLEMENT_KEYS).agg(
+        F.count_distinct("order_key").alias("orders_count"), F.sum("total_sum").alias("_total"),
+        F.sum("bonus_payment").alias("_bp"), F.sum("bonus_grant").alias("_bg"))
     fee = F.col("_total") * _dec(FEE_RATE, 4, 2)
     return g.join(names, "restaurant_id", "left").select(
         "restaurant_id", "restaurant_name", "settlement_date", F.col("orders_count").cast("int"),

@@ -291,3 +291,35 @@ SELECT 'deliveries', object_id, object_value, CAST(NULL AS TIMESTAMP) FROM (
 UNION ALL
 SELECT 'bonus_events', CAST(id AS VARCHAR), event_value, event_ts FROM bonus_events
 """
+
+_DATED = ("collection = 'restaurants'", "collection = 'restaurants' AND update_ts IS NOT NULL")
+
+DELIVERY_WAREHOUSE_LOAD_SQL = f"""
+WITH {_CUR_ORDERS},
+rv AS ({DIM_RESTAURANTS_SCD2_SQL.replace(*_DATED)}),
+pv AS ({DIM_PRODUCTS_SCD2_SQL.replace(*_DATED)}),
+uf AS (SELECT object_id AS user_id, min(update_ts) AS known_from FROM entity_docs
+       WHERE collection = 'users' AND {_IS_OBJ.format(c='object_value')} GROUP BY 1),
+items AS (SELECT v->>'$._id' AS order_key, v->>'$.user.id' AS user_id, v->>'$.restaurant.id' AS restaurant_id,
+                 CAST(CAST(update_ts AS DATE) + 1 AS TIMESTAMP) AS day_end,
+                 unnest(CAST(v->'$.order_items' AS JSON[])) AS it FROM cur WHERE update_ts IS NOT NULL),
+s AS (SELECT order_key, user_id, restaurant_id, day_end, it->>'$.id' AS product_id,
+             sum(CAST(it->>'$.quantity' AS INTEGER)) AS cnt,
+             sum(CAST(it->>'$.quantity' AS INTEGER) * CAST(it->>'$.price' AS DECIMAL(19,5))) AS total
+      FROM items GROUP BY ALL),
+b AS (SELECT event_value->>'$.order_id' AS order_key,
+             unnest(CAST(event_value->'$.product_payments' AS JSON[])) AS pp
+      FROM bonus_events WHERE event_type = 'bonus_transaction' AND {_IS_OBJ.format(c='event_value')}),
+bs AS (SELECT order_key, pp->>'$.product_id' AS product_id,
+              sum(CAST(pp->>'$.bonus_payment' AS DECIMAL(19,5))) AS bp,
+              sum(CAST(pp->>'$.bonus_grant' AS DECIMAL(19,5))) AS bg FROM b GROUP BY ALL)
+SELECT s.order_key, s.product_id, s.restaurant_id, rv.restaurant_name, rv.active_from AS restaurant_from,
+       pv.product_name, pv.product_price, pv.active_from AS product_from, CAST(cnt AS INTEGER) AS count,
+       CAST(total AS DECIMAL(19,5)) AS total_sum, CAST(bp AS DECIMAL(19,5)) AS bonus_payment,
+       CAST(bg AS DECIMAL(19,5)) AS bonus_grant
+FROM s JOIN uf ON uf.user_id = s.user_id AND uf.known_from < day_end
+JOIN rv ON rv.restaurant_id = s.restaurant_id AND rv.active_from < day_end AND rv.active_to >= day_end
+JOIN pv ON pv.restaurant_id = s.restaurant_id AND pv.product_id = s.product_id
+       AND pv.active_from < day_end AND pv.active_to >= day_end
+JOIN bs ON bs.order_key = s.order_key AND bs.product_id = s.product_id
+"""
