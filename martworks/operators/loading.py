@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from martworks.operators.relational import global_row_number, join_null_safe, latest_by_key
 
@@ -65,9 +64,11 @@ def insert_if_absent(target: DataFrame | None, source: DataFrame, keys: Sequence
 
 def merge_additive(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
                    sums: Sequence[str], latest: Mapping[str, Column | str] | None = None,
-                   order: Column | str | None = None) -> DataFrame:
+                   order: Column | str | None = None, greatest: Sequence[str] = ()) -> DataFrame:
     """Add source counters to the stored ones; labels take the newest value.
 
+    Columns in ``greatest`` keep the greater of the stored and the new value.
+
     ``latest`` maps each label column to the ordering that decides the
     newest row (the target rows count as oldest when ``order`` is NULL).
     """
@@ -77,7 +78,7 @@ def merge_additive(target: DataFrame | None, source: DataFrame, keys: Sequence[s
     if target is not None:
         tgt = target.withColumn("_ord", F.lit(None).cast(src.schema["_ord"].dataType))
         src = tgt.unionByName(src.select(*tgt.columns), allowMissingColumns=True)
-    aggs = [F.sum(c).alias(c) for c in sums]
+    aggs = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in greatest]
     aggs += [F.max_by(F.col(c), F.struct(F.coalesce(F.col("_ord").isNotNull(), F.lit(False)), F.col("_ord"))).alias(c)
              for c in latest]
     return src.groupBy(*keys).agg(*aggs)
@@ -176,25 +177,6 @@ def incremental_batch(source: DataFrame, cursor_cols: Sequence[str], last: Seque
     return df
 
 
-def evolve_schema(df: DataFrame, schema: StructType, defaults: Mapping[str, object] | None = None,
-                  renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Project onto a target schema: rename, cast, default missing columns,
-    drop the rest, in one ``select``."""
-    defaults = dict(defaults or {})
-    renames = dict(renames or {})
-    src = df
-    for old, new in renames.items():
-        if old in src.columns:
-            src = src.withColumnRenamed(old, new)
-    out = []
-    for field in schema.fields:
-        if field.name in src.columns:
-            out.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            out.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
-    return src.select(*out)
-
-
 def merge_latest(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
                  order: Sequence[Column | str]) -> DataFrame:
     """Upsert where the row with the greatest ``order`` wins, stored or new.

@@ -605,6 +605,37 @@ def settlement_report_incremental_job(spark: SparkSession, root: str, batches: i
 # --------------------------------------------------------------------------
 # other marts and loads
 
+def order_sources(order_docs: DataFrame, delivery_docs: DataFrame, bonus_events: DataFrame) -> DataFrame:
+    """Compare what the order, courier and bonus systems know of each order.
+
+    Every source row becomes one tagged row, and a single aggregate per order
+    counts them and picks the documents that decide: the order's newest, the
+    delivery's first.
+    """
+    o, d = parse("object_value", ORDER_SCHEMA), parse("object_value", DELIVERY_SCHEMA)
+    typed = is_json_object("object_value")
+    tagged = order_docs.filter("object_type = 'order'").select(
+        F.col("object_id").alias("order_id"), F.lit("order").alias("source"),
+        F.when(typed, F.struct("update_ts", "id", o["final_status"].alias("status"), o["cost"].alias("cost"))).alias("o"))
+    tagged = tagged.unionByName(delivery_docs.select(
+        F.col("object_id").alias("order_id"), F.lit("delivery").alias("source"),
+        F.when(typed, F.struct("id", d["sum"].alias("sum"))).alias("d")), allowMissingColumns=True)
+    bonus = bonus_events.filter((F.col("event_type") == "bonus_transaction") & is_json_object("event_value")).select(
+        parse("event_value", "order_id string")["order_id"].alias("order_id"), F.lit("bonus").alias("source"))
+    tagged = tagged.unionByName(bonus.filter("order_id IS NOT NULL"), allowMissingColumns=True)
+    rows = [F.count_if(F.col("source") == s).alias(f"{s}_rows") for s in ("order", "delivery", "bonus")]
+    g = tagged.groupBy("order_id").agg(*rows, F.max("o").alias("o"), F.min("d").alias("d"))
+    cost, total = F.col("o.cost"), F.col("d.sum")
+    return g.select("order_id", "order_rows", "delivery_rows", "bonus_rows", F.col("o.status").alias("order_status"),
+                    cost.alias("order_cost"), total.alias("delivery_sum"),
+                    (total - cost).cast("decimal(14,2)").alias("amount_difference"))
+
+
+def order_source_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile all orders of the three systems under ``root``."""
+    return order_sources(*(read_table(spark, root, name) for name in ("order_docs", "delivery_docs", "bonus_events")))
+
+
 def user_surrogate_keys(entity_docs: DataFrame, cutoff: str = "2024-01-01") -> tuple[DataFrame, DataFrame]:
     """Two loads of the user key table; returns (after load 1, after load 2).
 

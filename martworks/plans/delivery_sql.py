@@ -323,3 +323,22 @@ JOIN pv ON pv.restaurant_id = s.restaurant_id AND pv.product_id = s.product_id
        AND pv.active_from < day_end AND pv.active_to >= day_end
 JOIN bs ON bs.order_key = s.order_key AND bs.product_id = s.product_id
 """
+
+ORDER_SOURCE_RECONCILIATION_SQL = f"""
+WITH {_CUR_ORDERS},
+fdv AS (SELECT object_id, object_value AS v FROM (
+          SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY id) AS rn
+          FROM delivery_docs WHERE {_IS_OBJ.format(c='object_value')}) WHERE rn = 1),
+o AS (SELECT object_id AS order_id, count(*) AS n FROM order_docs WHERE object_type = 'order' GROUP BY 1),
+d AS (SELECT object_id AS order_id, count(*) AS n FROM delivery_docs GROUP BY 1),
+b AS (SELECT event_value->>'$.order_id' AS order_id, count(*) AS n FROM bonus_events
+      WHERE event_type = 'bonus_transaction' AND {_IS_OBJ.format(c='event_value')}
+        AND event_value->>'$.order_id' IS NOT NULL GROUP BY 1),
+ids AS (SELECT order_id FROM o UNION SELECT order_id FROM d UNION SELECT order_id FROM b)
+SELECT order_id, coalesce(o.n, 0) AS order_rows, coalesce(d.n, 0) AS delivery_rows, coalesce(b.n, 0) AS bonus_rows,
+       cur.v->>'$.final_status' AS order_status, CAST(cur.v->>'$.cost' AS DECIMAL(14,2)) AS order_cost,
+       CAST(fdv.v->>'$.sum' AS DECIMAL(14,2)) AS delivery_sum,
+       CAST(fdv.v->>'$.sum' AS DECIMAL(14,2)) - CAST(cur.v->>'$.cost' AS DECIMAL(14,2)) AS amount_difference
+FROM ids LEFT JOIN o USING (order_id) LEFT JOIN d USING (order_id) LEFT JOIN b USING (order_id)
+LEFT JOIN cur ON cur.object_id = order_id LEFT JOIN fdv ON fdv.object_id = order_id
+"""

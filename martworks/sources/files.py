@@ -139,14 +139,25 @@ def check_files(spark: SparkSession, paths: Mapping[str, str],
     return frames
 
 
-def read_daily_increment(spark: SparkSession, resolve: Callable[[str], str], run_date: str,
-                         schema: StructType | str, header: bool = True) -> DataFrame:
-    """Read the CSV increment of the day before ``run_date``.
-
-    ``resolve`` maps a data date (yyyy-MM-dd) to the file location, which
-    keeps the storage layout out of the job.
+def read_increments(spark: SparkSession, path: str, schema: StructType | str, key: str, after=None,
+                    most_columns: int = 64) -> DataFrame:
+    """Daily CSV files whose columns change over time, in folders ``day=<date>``.
+
+    Each file's first line names its columns, ``key`` among them.  Columns are
+    taken by name: one that a file lacks is NULL, one that ``schema`` lacks is
+    dropped.  Returns the columns of ``schema`` and ``day``; with ``after``
+    only later days are read.  All files come in one scan, and the headers,
+    one row a file, are joined to their lines.
     """
-    import datetime as _dt
-
-    day = (_dt.date.fromisoformat(run_date) - _dt.timedelta(days=1)).isoformat()
-    return read_csv(spark, resolve(day), schema, header=header)
+    fields = spark.createDataFrame([], schema).schema
+    names = [f"_c{i}" for i in range(most_columns)]
+    cells = (spark.read.schema(", ".join(f"{c} string" for c in names) + ", day date").option("escape", '"')
+             .option("mode", "PERMISSIVE").csv(path))
+    if after is not None:
+        cells = cells.filter(F.col("day") > F.lit(after))
+    lines = cells.select("day", F.col("_metadata.file_path").alias("file"), F.array(*names).alias("cells"))
+    is_header = F.coalesce(F.array_contains("cells", key), F.lit(False))
+    headers = lines.filter(is_header).select("file", F.col("cells").alias("names"))
+    found = lines.filter(~is_header).join(headers, "file")
+    return found.select(*[F.get("cells", F.array_position("names", f.name).cast("int") - 1).cast(f.dataType).alias(f.name)
+                          for f in fields], "day")
