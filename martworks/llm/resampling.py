@@ -24,7 +24,8 @@ BUCKETS = 1 << 14
 TARGET_ROWS = 20_000
 #: The target model starts as the raw one, seen in so many words; few target documents then say little.
 PRIOR = 64 * BUCKETS
-STANDARD = 200
+#: Features after which the errors of the models, which add up with a text's length, are held back.
+LENGTH_SCALE = 400
 
 # runs of letters and digits, and runs of other signs, are words of their own
 _KINDS = np.where(SPACES == 0, 0, np.where(ALNUM == 1, 1, 2)).astype(np.uint8)
@@ -62,17 +63,18 @@ def fit_ratio(docs: DataFrame) -> np.ndarray:
     return np.log((target + PRIOR * raw) / (target.sum() + PRIOR)) - np.log(raw)
 
 
-def log_weights(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
+def log_weights(docs: DataFrame, ratio: np.ndarray, length_scale: float | None = LENGTH_SCALE) -> DataFrame:
     """(doc_id, log_weight): 0 for a text without words.
 
-    A text with more than STANDARD features gets its mean ratio for that
-    many, so small errors of the models don't add up with its length.
+    The log ratio of a text of n features is divided by 1 + n / length_scale;
+    with ``length_scale`` None it is taken as it is.
     """
+    slope = 0.0 if length_scale is None else 1 / length_scale
     shared = docs.sparkSession.sparkContext.broadcast(ratio)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [np.bincount(row, shared.value[bucket], n) * np.minimum(1, STANDARD / np.maximum(1, np.bincount(row, minlength=n)))
+            sums = [np.bincount(row, shared.value[bucket], n) / (1 + slope * np.bincount(row, minlength=n))
                     for row, bucket, n in _features(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.concatenate(sums) if sums else [], pa.float64())], ["doc_id", "log_weight"])
@@ -81,7 +83,8 @@ def log_weights(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, log_weight double")
 
 
-def resample(docs: DataFrame, target_ids: DataFrame, k: int | None = None, slack: float = 5.0, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, target_ids: DataFrame, k: int | None = None, slack: float = 5.0, seed: int = 0,
+             length_scale: float | None = LENGTH_SCALE) -> DataFrame:
     """(doc_id, log_weight, kept) for every row of ``docs``.
 
     ``target_ids`` names the target documents by doc_id; at most TARGET_ROWS
@@ -90,14 +93,15 @@ def resample(docs: DataFrame, target_ids: DataFrame, k: int | None = None, slack
     rejection sampling would accept if weights down to exp(-slack) counted
     in full.  Without target documents all weights are equal and all rows are
     kept.  Ties fall by doc_id; the noise depends only on the row and
-    ``seed``, so a repeated task draws the same.
+    ``seed``, so a repeated task draws the same.  ``length_scale`` is explained
+    at ``log_weights``.
     """
     chosen = (target_ids.select(F.col("doc_id").alias("_target")).filter("_target IS NOT NULL").distinct()
               .orderBy(F.xxhash64("_target")).limit(TARGET_ROWS))
     docs = docs.select("doc_id", "text")
     marked = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_target"], "left").select(
         "text", F.col("_target").isNotNull().alias("target"))
-    weights = stored(log_weights(docs, fit_ratio(marked)), "weights")
+    weights = stored(log_weights(docs, fit_ratio(marked), length_scale), "weights")
     if k is None:
         k = weights.agg(F.round(F.sum(F.least(F.lit(1.0), F.exp(F.col("log_weight") + slack))))).first()[0] or 0
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "log_weight", F.lit(seed)), 11) + 0.5) / float(1 << 53)

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from martworks.llm.storage import stored
 from martworks.llm.words import ALNUM, ALNUM_LETTERS, split_words, stems, text_slices
 
-#: Labelled rows that fit the word weights, chosen by hash, and words kept at most.
+#: Labelled rows that fit the word weights, chosen by hash.
 TRAINING_ROWS = 20_000
-LEXICON = 10_000
 #: A word marks toxic texts if its log odds and its number of them reach these.
 LEAST_ODDS, LEAST_TEXTS = 3.5, 4
 #: It does so for sure if its log odds less so many standard errors reach the second number.
@@ -192,7 +191,7 @@ def _marking_words(rows: DataFrame, model: np.ndarray, known: np.ndarray, least:
     inside, outside = F.col("toxic") + 0.5, F.col("n") - F.col("toxic") + 0.5
     odds = F.log(inside / (marked + 1)) - F.log(outside / (total - marked + 1))
     kept = (counts.filter("word != 0").select("word", odds.alias("odds"), F.sqrt(1 / inside + 1 / outside).alias("error"))
-            .filter(f"odds >= {LEAST_ODDS} AND {least}").orderBy(F.expr(f"odds - {ERRORS} * error").desc(), "word").limit(LEXICON).toArrow())
+            .filter(f"odds >= {LEAST_ODDS} AND {least}").toArrow())
     return kept.column("word").to_numpy().view(np.uint64), kept.column("odds").to_numpy(), total, marked
 
 

@@ -133,6 +133,16 @@ def test_first_of_each_group_keeps_columns(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, c) in groups_by_hand(ODD).items() if i == c}
 
 
+def test_rows_that_share_an_id_are_grouped_by_text(spark):
+    own, other = prose(60), prose(60)
+    rows = [(1, own), (2, own + " x"), (2, ""), (1, ""), (3, other), (2, other + " y"), (3, prose(60)), (3, other)]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, row int")
+    found = token_groups.similar_groups(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found if r.n_shingles) == [(1, 1), (2, 1), (2, 2), (3, 2), (3, 2), (3, 3)]
+    kept = token_groups.first_of_each_group(docs)
+    assert kept.columns == docs.columns and sorted(r.row for r in kept.collect()) == [0, 2, 3, 5, 6]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5)], "a long, b long")
     assert {r.node: r.component for r in connected_components(edges).collect()} == {**{i: 0 for i in range(41)}, 90: 90, 91: 90}
