@@ -28,11 +28,12 @@ from martworks.functions.documents import (
     BONUS_TRANSACTION_SCHEMA, COURIER_SCHEMA, DELIVERY_SCHEMA, ORDER_SCHEMA,
     RESTAURANT_SCHEMA, USER_SCHEMA, is_json_object, parse)
 from martworks.operators.loading import (
-    assign_surrogate_keys, insert_if_absent, merge_latest, merge_upsert, scd2_versions, upsert_dimension)
+    assign_surrogate_keys, insert_if_absent, merge_upsert, scd2_versions, upsert_dimension)
 from martworks.operators.quality import check, check_constraints, not_null
 from martworks.operators.relational import global_row_number, latest_by_key, max_with_ties
 from martworks.sources.files import read_table
-from martworks.sources.store import BucketedTable, TableStore, job_store
+from martworks.sources.partitions import insert_new, read_partitions, replace_rows, upsert_latest
+from martworks.sources.store import TableStore, job_store
 
 ORDER_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 FEE_RATE = 0.25
@@ -96,7 +97,6 @@ def resolved_orders(order_docs: DataFrame, entity_docs: DataFrame) -> DataFrame:
 # staging
 
 STAGING_COLUMNS = ["object_id", "object_value", "update_ts", "id"]
-STAGING_DDL = "object_id string, object_value string, update_ts timestamp_ntz, id bigint"
 
 
 def staging_sources(order_docs: DataFrame, entity_docs: DataFrame, delivery_docs: DataFrame,
@@ -120,37 +120,37 @@ def staging_sources(order_docs: DataFrame, entity_docs: DataFrame, delivery_docs
 
 
 def stage_increment(store: TableStore, name: str, rows: DataFrame, mode: str,
-                    batch_size: int | None = None, buckets: int | None = None) -> int:
+                    batch_size: int | None = None) -> int:
     """Load the next id-ordered batch of a source into its staging table.
 
     The batch is the rows above the stored id cursor (at most
-    ``batch_size``); the new cursor is committed with the data it covers, so
-    a crash repeats a batch at worst, and every mode is idempotent:
+    ``batch_size``); the new cursor is saved right after the data it covers,
+    so a crash repeats a batch at worst, and every mode is idempotent:
     ``upsert`` keeps the greatest (update_ts, id) per object id, ``insert``
-    the smallest id, ``append`` each id once.  Only the hash buckets of the
-    batch's keys are rewritten.  Returns the batch row count.
+    the smallest id, ``append`` each id once.  An upsert rewrites only the
+    months it touches, the others append.  Returns the batch row count.
     """
-    key = ["id"] if mode == "append" else ["object_id"]
-    table = BucketedTable(store, name, key, buckets)
-    cursor = table.meta().get("cursor")
+    cursor = store.meta(name).get("cursor")
     batch = rows if cursor is None else rows.filter(F.col("id") > F.lit(int(cursor)))
     if batch_size is not None:
         batch = batch.orderBy("id").limit(batch_size)
     stats = batch.agg(F.max("id").alias("m"), F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return 0
-    batch = store.publish(f"{name}_batch", batch.select(*STAGING_COLUMNS))
+    batch = store.publish(f"{name}_batch", with_month(batch.select(*STAGING_COLUMNS)))
     if mode == "upsert":
-        def merge(old, new):
-            return merge_latest(old, new, ["object_id"], ["update_ts", "id"])
+        upsert_latest(batch, ["object_id"], ["update_ts", "id"], f"{store.path(name)}/rows", "month")
     else:
-        def merge(old, new):
-            return insert_if_absent(old, new, key, ["id"])
-    table.merge(batch, lambda old, new: merge(old, new).select(*STAGING_COLUMNS),
-                meta={"cursor": int(stats["m"]), "rows": int(stats["n"])})
+        insert_new(batch, ["id"] if mode == "append" else ["object_id"], ["id"], f"{store.path(name)}/rows")
+    store.save_mark(name, {"cursor": int(stats["m"]), "rows": int(stats["n"])})
     return int(stats["n"])
 
 
+def with_month(docs: DataFrame) -> DataFrame:
+    """Documents with the month of their ``update_ts``, by which staging tables are stored."""
+    return docs.withColumn("month", F.trunc(F.to_date("update_ts"), "month"))
+
+
 def delivery_staging_load_job(spark: SparkSession, root: str, batch_size: int | None = None,
                               store: TableStore | None = None) -> DataFrame:
     """Stage all six sources until caught up; one row per (source, object_id).
@@ -165,8 +165,8 @@ def delivery_staging_load_job(spark: SparkSession, root: str, batch_size: int |
     for name, (rows, mode) in sources.items():
         while stage_increment(store, f"stg_{name}", rows, mode, batch_size) == batch_size:
             pass
-        table = BucketedTable(store, f"stg_{name}", ["id"] if mode == "append" else ["object_id"])
-        staged = table.read(STAGING_DDL).select(F.lit(name).alias("source"), "object_id", "object_value", "update_ts")
+        staged = read_partitions(spark, f"{store.path(f'stg_{name}')}/rows", with_month(rows.select(*STAGING_COLUMNS)))
+        staged = staged.select(F.lit(name).alias("source"), "object_id", "object_value", "update_ts")
         out = staged if out is None else out.unionByName(staged)
     return out
 
@@ -562,14 +562,6 @@ def settlement_delta(mart: DataFrame | None, orders_seen: DataFrame, entities_se
     return touched, full.join(touched, SETTLEMENT_KEYS, "left_semi").select(*full.columns)
 
 
-def settlement_refresh(mart: DataFrame | None, *sources: DataFrame) -> DataFrame:
-    """The whole next mart after a batch (touched groups replaced)."""
-    touched, recomputed = settlement_delta(mart, *sources)
-    if mart is None:
-        return recomputed
-    return mart.join(touched, SETTLEMENT_KEYS, "left_anti").select(*recomputed.columns).unionByName(recomputed)
-
-
 def id_batches(df: DataFrame, batches: int, name: str = "batch") -> DataFrame:
     """Number the rows 1..n by id and split them into equal id-ordered
     tenths (or ``batches`` parts): batch = floor((rank-1) * batches / n) + 1."""
@@ -585,21 +577,20 @@ def settlement_report_incremental_job(spark: SparkSession, root: str, batches: i
     od = store.publish("src_order_docs", id_batches(read_table(spark, root, "order_docs"), batches))
     ed = store.publish("src_entity_docs", id_batches(read_table(spark, root, "entity_docs"), batches))
     be = store.publish("src_bonus_events", id_batches(read_table(spark, root, "bonus_events"), batches))
-    table = BucketedTable(store, "dm_settlement_report", SETTLEMENT_KEYS)
+    path, month = store.path("dm_settlement_report") + "/rows", F.trunc("settlement_date", "month")
+    mart = None
     for k in range(1, batches + 1):
         seen = [t.filter(F.col("batch") <= k).drop("batch") for t in (od, ed, be)]
         new = [t.filter(F.col("batch") == k).drop("batch") for t in (od, ed, be)]
-        touched, recomputed = settlement_delta(table.read(), *seen, *new)
+        touched, recomputed = settlement_delta(mart, *seen, *new)
         marks = {name: t.filter(F.col("batch") <= k).agg(F.max("id")).first()[0]
                  for name, t in (("order_docs", od), ("entity_docs", ed), ("bonus_events", be))}
 
-        def merge(old: DataFrame | None, keys: DataFrame, recomputed=recomputed) -> DataFrame:
-            if old is None:
-                return recomputed
-            return old.join(keys, SETTLEMENT_KEYS, "left_anti").select(*recomputed.columns).unionByName(recomputed)
-
-        table.merge(store.publish("touched_groups", touched), merge, meta={"batch": k, "high_water": marks})
-    return table.read()
+        touched = store.publish("touched_groups", touched)
+        recomputed = store.publish("recomputed_groups", recomputed.withColumn("month", month))
+        mart = replace_rows(recomputed, touched, path, "month").drop("month")
+        store.save_mark("dm_settlement_report", {"batch": k, "high_water": marks})
+    return mart
 
 
 # --------------------------------------------------------------------------
@@ -753,26 +744,25 @@ def order_incremental_batches_job(spark: SparkSession, root: str, limit: int = 1
                                   store: TableStore | None = None) -> DataFrame:
     """Capped incremental loads with a (update_ts, id) cursor until caught up.
 
-    Each committed version of the staging table carries the cursor of the
-    batch it holds, so a crash between batches resumes after the last
-    commit, losing and repeating nothing.
+    The cursor is saved after the batch it covers, so a run that was stopped
+    resumes after its last batch; a batch merged twice changes nothing.
     """
     from martworks.operators.loading import incremental_batch
 
     store = store or job_store(spark, "order_batches")
     src = read_table(spark, root, "order_docs").select("object_id", "id", "update_ts", "object_value")
-    table = BucketedTable(store, "stg_orders", ["object_id"])
+    path = store.path("stg_orders") + "/rows"
+    numbered = lambda df, n: with_month(df.withColumn("batch_no", F.lit(n).cast("int")))
     while True:
-        meta = table.meta()
+        meta = store.meta("stg_orders")
         cursor = meta.get("cursor")
         last = None if cursor is None else [F.lit(cursor[0]).cast("timestamp_ntz"), int(cursor[1])]
         batch_no = int(meta.get("batch_no", 0)) + 1
-        batch = store.publish("batch_tmp", incremental_batch(src, ["update_ts", "id"], last, limit))
+        batch = store.publish("order_batch", numbered(incremental_batch(src, ["update_ts", "id"], last, limit), batch_no))
         top = batch.agg(F.max(F.struct("update_ts", "id")).alias("c")).first()["c"]
         if top is None:
             break
-        table.merge(batch.withColumn("batch_no", F.lit(batch_no)),
-                    lambda old, new: merge_latest(old, new, ["object_id"], ["update_ts", "id"]),
-                    meta={"cursor": [str(top["update_ts"]), int(top["id"])], "batch_no": batch_no})
-    out = table.read("object_id string, id bigint, update_ts timestamp_ntz, object_value string, batch_no int")
+        upsert_latest(batch, ["object_id"], ["update_ts", "id"], path, "month")
+        store.save_mark("stg_orders", {"cursor": [str(top["update_ts"]), int(top["id"])], "batch_no": batch_no})
+    out = read_partitions(spark, path, numbered(src, 0))
     return out.select("object_id", "id", "update_ts", "object_value", "batch_no")

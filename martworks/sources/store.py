@@ -135,10 +135,21 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(version_path)
         record = {"version": version_path, "meta": meta or {}}
+        self._commit(name, number, record)
+        return self.spark.read.parquet(version_path)
+
+    def _commit(self, name: str, number: int, record: dict[str, Any]) -> None:
         if not write_text_file(self.spark, f"{self.path(name)}/_commits/{number:010d}.json",
                                json.dumps(record, default=str)):
             raise RuntimeError(f"concurrent commit on table {name!r} version {number}")
-        return self.spark.read.parquet(version_path)
+
+    def save_mark(self, name: str, meta: dict[str, Any]) -> None:
+        """Save how far a load has come; ``meta(name)`` returns it.
+
+        For tables that are changed in place: the mark follows the data, and
+        repeating the last batch after a stop changes nothing.
+        """
+        self._commit(name, self.version(name) + 1, {"version": None, "meta": meta})
 
 
 def job_store(spark: SparkSession, name: str) -> TableStore:
@@ -147,71 +158,3 @@ def job_store(spark: SparkSession, name: str) -> TableStore:
 
     apply_job_conf(spark)
     return TableStore(spark, scratch_root(spark, name))
-
-
-def bucket_of(keys: list[str], buckets: int):
-    """Hash bucket of a key, the same in every run."""
-    from pyspark.sql import functions as F
-
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-class BucketedTable:
-    """A table split into hash buckets of its key, where a merge rewrites
-    only the buckets a batch touches.
-
-    The commit file maps every bucket to the folder holding its rows, so a
-    new version references the untouched buckets of the previous one and
-    adds folders for the rewritten ones: the work of a load follows the
-    batch, not the table.  The bucket count defaults to the session's
-    shuffle partitions and is fixed by the table's first commit.
-    """
-
-    def __init__(self, store: TableStore, name: str, keys: list[str], buckets: int | None = None):
-        self.store = store
-        self.name = name
-        self.keys = keys
-        latest = store._latest_commit(name)
-        stored = latest[1].get("bucket_count") if latest else None
-        self.buckets = int(stored or buckets or store.spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def _manifest(self) -> dict[str, str]:
-        latest = self.store._latest_commit(self.name)
-        return dict(latest[1].get("buckets", {})) if latest else {}
-
-    def meta(self) -> dict[str, Any]:
-        return self.store.meta(self.name)
-
-    def read(self, schema=None) -> DataFrame | None:
-        paths = list(self._manifest().values())
-        if not paths:
-            return self.store.spark.createDataFrame([], schema) if schema is not None else None
-        return self.store.spark.read.parquet(*paths).drop("_b")
-
-    def merge(self, batch: DataFrame, merge_fn, meta: dict[str, Any] | None = None) -> None:
-        """Replace the touched buckets with ``merge_fn(stored rows of those
-        buckets or None, batch)`` and commit with ``meta``."""
-        spark = self.store.spark
-        b = batch.withColumn("_b", bucket_of(self.keys, self.buckets))
-        touched = sorted(r[0] for r in b.select("_b").distinct().collect())
-        manifest = self._manifest()
-        old_paths = [manifest[str(t)] for t in touched if str(t) in manifest]
-        old = spark.read.parquet(*old_paths) if old_paths else None
-        if old is not None and "_b" not in old.columns:
-            old = old.withColumn("_b", bucket_of(self.keys, self.buckets))
-        merged = merge_fn(old.drop("_b") if old is not None else None, b.drop("_b"))
-        merged = merged.withColumn("_b", bucket_of(self.keys, self.buckets))
-        latest = self.store._latest_commit(self.name)
-        number = (latest[0] if latest else 0) + 1
-        version = f"{self.store.path(self.name)}/v-{number:010d}-{uuid.uuid4().hex[:8]}"
-        merged.repartition("_b").write.mode("errorifexists").partitionBy("_b").parquet(version)
-        written = {n.split("=", 1)[1] for n in list_names(spark, version) if n.startswith("_b=")}
-        for t in touched:
-            if str(t) in written:
-                manifest[str(t)] = f"{version}/_b={t}"
-            else:
-                manifest.pop(str(t), None)
-        record = {"version": version, "buckets": manifest, "bucket_count": self.buckets, "meta": meta or {}}
-        if not write_text_file(spark, f"{self.store.path(self.name)}/_commits/{number:010d}.json",
-                               json.dumps(record, default=str)):
-            raise RuntimeError(f"concurrent commit on table {self.name!r} version {number}")

@@ -127,18 +127,28 @@ def test_check_constraints_rules_unique_and_foreign(spark):
     assert rows(valid) == []
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, store):
-    from martworks.operators.loading import merge_latest
-    from martworks.sources.store import BucketedTable
-
-    t = BucketedTable(store, "stg", ["k"], buckets=8)
-    first = spark.createDataFrame([(f"k{i}", i, 0) for i in range(40)], "k string, v int, o int")
-    t.merge(first, lambda old, new: merge_latest(old, new, ["k"], ["o"]), meta={"cursor": 1})
-    before = t._manifest()
-    update = spark.createDataFrame([("k3", 300, 1), ("new", 1, 1)], "k string, v int, o int")
-    t.merge(update, lambda old, new: merge_latest(old, new, ["k"], ["o"]), meta={"cursor": 2})
-    after = t._manifest()
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert 1 <= len(changed) <= 2 and t.meta() == {"cursor": 2}
-    got = dict((r.k, r.v) for r in t.read().collect())
-    assert len(got) == 41 and got["k3"] == 300 and got["new"] == 1 and got["k7"] == 7
+def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
+    from martworks.sources.partitions import replace_rows, upsert_latest
+
+    path, ddl = f"file://{tmp_path}/t", "k string, v int, o int, p string"
+    files = lambda: {str(f.relative_to(tmp_path)) for f in tmp_path.rglob("*.parquet")}
+    upsert_latest(spark.createDataFrame([("a", 1, 1, "x"), ("b", 2, 1, "y"), ("c", 3, 1, "z"), (None, 4, 1, None)], ddl), ["k"], ["o"], path, "p")
+    before = files()
+    # a moves to z, an older b changes nothing, the row without a key is found again
+    batch = spark.createDataFrame([("a", 10, 2, "z"), ("b", 20, 0, "y"), ("d", 5, 1, "z"), (None, 6, 2, None)], ddl)
+    for _ in range(2):
+        table = upsert_latest(batch, ["k"], ["o"], path, "p")
+        assert rows(table) == rows(spark.createDataFrame([("a", 10, 2, "z"), ("b", 2, 1, "y"), ("c", 3, 1, "z"), ("d", 5, 1, "z"), (None, 6, 2, None)], ddl))
+    before = files()
+    table = replace_rows(batch.limit(0), spark.createDataFrame([("b",)], "k string"), path, "p")
+    assert rows(table.select("k")) == [("a",), ("c",), ("d",), (None,)]
+    assert {f for f in before if "p=y" not in f} <= files()
+
+
+def test_insert_new_appends_first_rows(spark, tmp_path):
+    from martworks.sources.partitions import insert_new
+
+    path, ddl = f"file://{tmp_path}/t", "k int, id int"
+    for batch in ([(1, 5), (1, 4), (2, 6)], [(1, 5), (1, 4), (2, 6)], [(1, 1), (3, 7)]):
+        table = insert_new(spark.createDataFrame(batch, ddl), ["k"], ["id"], path)
+    assert rows(table) == [(1, 4), (2, 6), (3, 7)]
