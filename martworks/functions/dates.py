@@ -62,3 +62,10 @@ def iso_week_monday(c: Column | str) -> Column:
 
 def year_start(c: Column | str) -> Column:
     return F.trunc(F.to_date(col_(c)), "year")
+
+
+def epoch_seconds(c: Column | str) -> Column:
+    """Whole seconds since 1970 of a ``timestamp_ntz`` read as UTC, whatever the session's zone."""
+    x = col_(c)
+    return (F.unix_date(F.to_date(x)).cast("long") * 86400 + F.hour(x) * 3600 + F.minute(x) * 60
+            + F.floor(F.second(x)).cast("long"))

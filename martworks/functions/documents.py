@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,18 @@ def parse(c: Column | str, schema: str) -> Column:
 def to_json_keep_nulls(c: Column) -> Column:
     """Serialise a struct keeping NULL fields as ``null``."""
     return F.to_json(c, {"ignoreNullFields": "false"})
+
+
+def edit_json_items(c: Column | str, field: str, edit: Callable[[Column], Column]) -> Column:
+    """Change the objects of an array field of a JSON document, leaving all else as it is.
+
+    ``edit`` takes an object as a map from field name to value (``variant``)
+    and returns the changed map.  No schema is needed, so fields that nobody
+    declared stay, and so do nulls.  The order of fields may change.  A
+    document without the array comes back as it was.
+    """
+    document = F.try_parse_json(_c(c)).cast("map<string,variant>")
+    items = F.try_variant_get(F.try_parse_json(_c(c)), f"$.{field}", "array<map<string,variant>>")
+    changed = F.to_variant_object(F.transform(items, edit))
+    return F.when(items.isNull(), _c(c)).otherwise(F.to_json(
+        F.transform_values(document, lambda k, v: F.when(k == field, changed).otherwise(v)), {"ignoreNullFields": "false"}))

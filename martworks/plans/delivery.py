@@ -26,7 +26,7 @@ from martworks.functions import money
 from martworks.functions.dates import open_end, parse_ts, parse_ts_micros, truncate_seconds
 from martworks.functions.documents import (
     BONUS_TRANSACTION_SCHEMA, COURIER_SCHEMA, DELIVERY_SCHEMA, ORDER_SCHEMA,
-    RESTAURANT_SCHEMA, USER_SCHEMA, is_json_object, parse)
+    RESTAURANT_SCHEMA, USER_SCHEMA, edit_json_items, is_json_object, parse)
 from martworks.operators.loading import (
     assign_surrogate_keys, insert_if_absent, merge_upsert, scd2_versions, upsert_dimension)
 from martworks.operators.quality import check, check_constraints, not_null
@@ -719,11 +719,13 @@ def reprice_menu_items(entity_docs: DataFrame, category: str = "Напитки",
     def hit(m: Column) -> Column:
         return (m["category"] == F.lit(category)) & F.coalesce(F.lower(m["name"]).contains(frag), F.lit(False))
 
-    new_menu = F.transform("d.menu", lambda m: F.when(hit(m), m.withField(
-        "price", F.round(m["price"] * f, 2).cast("decimal(14,2)"))).otherwise(m))
-    docs = latest.select("object_id", "id", "update_ts",
-                         F.to_json(F.col("d").withField("menu", new_menu), {"ignoreNullFields": "false"})
-                         .alias("object_value"))
+    def raised(m: Column) -> Column:
+        value = lambda name, kind: F.try_variant_get(m[name], "$", kind)
+        price = F.round(value("price", "decimal(14,2)") * f, 2).cast("decimal(14,2)")
+        wanted = (value("category", "string") == category) & F.lower(value("name", "string")).contains(frag) & price.isNotNull()
+        return F.when(wanted, F.transform_values(m, lambda k, v: F.when(k == "price", price.cast("variant")).otherwise(v))).otherwise(m)
+
+    docs = latest.select("object_id", "id", "update_ts", edit_json_items("object_value", "menu", raised).alias("object_value"))
     items = latest.select(F.col("object_id").alias("restaurant_id"), F.posexplode("d.menu").alias("pos", "m"))
     changed = items.filter(hit(F.col("m"))).select(
         "restaurant_id", "pos", F.col("m._id").alias("item_id"), F.col("m.name").alias("item_name"),

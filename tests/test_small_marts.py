@@ -4,7 +4,7 @@ import datetime
 import json
 from decimal import Decimal
 
-from martworks.plans import cars, production, retail, weather, workforce
+from martworks.plans import delivery, cars, production, retail, weather, workforce
 
 DAY = datetime.datetime(2022, 3, 5)
 
@@ -96,3 +96,17 @@ def test_calendar_spans_all_events(spark):
                                    "at timestamp_ntz")
     assert [r.date_id for r in retail.calendar_of(events, "at").orderBy("date_id").collect()] == [20511231, 20520101, 20520102]
     assert retail.calendar_of(events.limit(0), "at").count() == 0
+
+
+def test_repricing_changes_one_price_only(spark):
+    # made-up menu with fields that no schema declares
+    menu = [{"_id": "1", "name": "Iced LATTE", "price": 10.55, "category": "Напитки", "tags": ["a", None], "x": None},
+            {"_id": "2", "name": "latte cake", "price": 7, "category": "Десерты"}, {"_id": "3", "name": None, "price": 1, "category": "Напитки"}]
+    doc = {"_id": "r", "name": "R", "menu": menu, "phone": "007", "open": {"from": 9, "to": None}, "rating": None}
+    plain = {"_id": "q", "name": "Q", "seats": 12}
+    docs = spark.createDataFrame([("r", 1, json.dumps(doc)), ("q", 2, json.dumps(plain))], "object_id string, id long, object_value string")
+    docs = docs.selectExpr("*", "'restaurants' AS collection", "timestamp_ntz'2024-01-01' AS update_ts")
+    changed, written = delivery.reprice_menu_items(docs)
+    assert [(r.item_id, float(r.old_price), float(r.new_price)) for r in changed.collect()] == [("1", 10.55, 12.66)]
+    menu[0]["price"] = 12.66
+    assert {r.object_id: json.loads(r.object_value) for r in written.collect()} == {"r": doc, "q": plain}
