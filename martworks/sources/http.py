@@ -82,13 +82,16 @@ def fetch_by_key(keys: DataFrame, url_template: str, key_col: str = "key", fetch
 
 def snapshot_api(spark: SparkSession, root_url: str, out: str, fetch: Fetch | None = None) -> DataFrame:
     """Read the root document, fetch every category's body and write each
-    body unchanged as text under ``out/category=<name>``; returns the rows."""
+    body unchanged as text under ``out/category=<name>``.
+
+    Returns the rows as fetched: each url is asked once, whatever is read later.
+    """
     fetch = fetch or urllib_fetch
     status, body = fetch_with_retry(fetch, root_url)
     root = spark.createDataFrame([(body,)], "body string")
     cats = root.select(F.explode(F.from_json("body", "map<string,string>")).alias("category", "url"))
     fetched = fetch_by_key(cats.select(F.col("url").alias("key")), "{key}", fetch=fetch)
-    rows = cats.join(fetched.withColumnRenamed("key", "url"), "url").select("category", "url", "status", "body", "error")
+    rows = cats.join(fetched.withColumnRenamed("key", "url"), "url").select("category", "url", "status", "body", "error").checkpoint()
     rows.filter(F.col("body").isNotNull()).select("category", "body").write.mode("overwrite") \
         .partitionBy("category").text(out)
     return rows
