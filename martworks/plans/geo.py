@@ -8,6 +8,9 @@ replaces only the dates it writes.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,9 @@ from martworks.functions.dates import iso_week_monday, parse_ts, parse_ts_micros
 from martworks.functions.geo import parse_decimal_comma
 from martworks.operators.geo import nearby_pairs, nearest_point
 from martworks.operators.relational import latest_by_key
-from martworks.sources.files import read_table, write_partitioned
-from martworks.sources.store import job_store
+from martworks.sources.files import read_parquet, read_table, write_partitioned
+from martworks.sources.partitions import replace_rows
+from martworks.sources.store import TableStore, job_store
 
 EVENT_TYPES = ["message", "reaction", "subscription", "user"]
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -48,29 +52,31 @@ def geo_events_nearest_city_job(spark: SparkSession, root: str) -> DataFrame:
     return out.select("event", "event_type", "lat", "lon", "city_id", "city", "date")
 
 
-def user_geo_mart(enriched: DataFrame) -> DataFrame:
+def user_geo_mart(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per sender: current city and time (last message), home city (most
     events, NULL city counted, ties to the latest) and the whole route.
 
     Route lists are built with a partial ``collect_list`` and sorted once per
     user; the home city is chosen from per-(user, city) counts.  Events at
     the same time and id are ordered by city, so the result is
-    deterministic.
+    deterministic.  With ``by``, for instance the load date, each of its
+    values has a mart of its own.
     """
+    keys = [*by, "user_id"]
     e = (enriched.filter(F.col("event.message_from").isNotNull())
          .select(F.col("event.message_from").alias("user_id"), F.col("event.message_id").alias("mid"),
-                 parse_ts_micros(F.col("event.message_ts")).alias("ts"), "city")
+                 parse_ts_micros(F.col("event.message_ts")).alias("ts"), "city", "city_id", *by)
          .filter(F.col("ts").isNotNull()))
-    order = F.struct("ts", "mid", "city")
-    last = e.groupBy("user_id").agg(
-        F.max_by(F.struct("city", "ts"), order).alias("last"),
+    order = F.struct("ts", "mid", "city", "city_id")
+    last = e.groupBy(*keys).agg(
+        F.max_by(F.struct("city", "ts", "city_id"), order).alias("last"),
         F.sort_array(F.collect_list(F.struct("ts", "mid", "city"))).alias("route"))
-    counts = e.groupBy("user_id", "city").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("ts", "mid")).alias("latest"))
-    home = counts.groupBy("user_id").agg(F.max_by("city", F.struct("n", "latest", "city")).alias("home_city"))
+    counts = e.groupBy(*keys, "city").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("ts", "mid")).alias("latest"))
+    home = counts.groupBy(*keys).agg(F.max_by("city", F.struct("n", "latest", "city")).alias("home_city"))
     travel = F.filter(F.transform("route", lambda r: r["city"]), lambda c: c.isNotNull())
-    return (last.join(home, "user_id")
+    return (last.join(home, keys)
             .select("user_id", F.col("last.city").alias("act_city"), F.col("last.ts").alias("local_time"),
-                    "home_city", travel.alias("travel_array"))
+                    "home_city", travel.alias("travel_array"), *by, F.col("last.city_id").alias("act_city_id"))
             .withColumn("travel_count", F.size("travel_array").cast("int")))
 
 
@@ -83,7 +89,7 @@ def user_geo_mart_job(spark: SparkSession, root: str) -> DataFrame:
     events = read_table(spark, root, "geo_events")
     enriched = enrich_nearest_city(events, read_table(spark, root, "geo_cities"))
     mart = user_geo_mart(enriched).withColumn("date", F.lit(_load_date(events)).cast("date"))
-    return write_by_date(mart, store.path("users_geo_mart")).drop("date")
+    return write_by_date(mart, store.path("users_geo_mart")).drop("date", "act_city_id")
 
 
 def _month_week(dt_text) -> tuple:
@@ -137,22 +143,22 @@ def zone_activity_mart_job(spark: SparkSession, root: str) -> DataFrame:
     return write_by_date(mart, store.path("zone_mart")).drop("date")
 
 
-def zone_activity_per_event(enriched: DataFrame) -> DataFrame:
+def zone_activity_per_event(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each event counted once: per zone, month and ISO week inside the
     month (a week crossing a month end is split), with the month's totals
     repeated on each of its weeks."""
     ts = parse_ts(F.col("event.datetime"), DATETIME_FORMAT)
     e = (enriched.filter(F.col("city_id").isNotNull()).select(F.col("city_id").alias("zone_id"), "event_type",
-                                                             ts.alias("ts"))
+                                                             ts.alias("ts"), *by)
          .filter(F.col("ts").isNotNull())
-         .select("zone_id", "event_type", F.trunc(F.to_date("ts"), "month").alias("month"),
+         .select(*by, "zone_id", "event_type", F.trunc(F.to_date("ts"), "month").alias("month"),
                  iso_week_monday(F.col("ts")).alias("week")))
-    wk = e.groupBy("zone_id", "month", "week").agg(
+    wk = e.groupBy(*by, "zone_id", "month", "week").agg(
         *[F.count_if(F.col("event_type") == t).alias(f"week_{t}") for t in EVENT_TYPES])
-    mo = e.groupBy("zone_id", "month").agg(
+    mo = e.groupBy(*by, "zone_id", "month").agg(
         *[F.count_if(F.col("event_type") == t).alias(f"month_{t}") for t in EVENT_TYPES])
-    return wk.join(mo, ["zone_id", "month"]).select(
-        "zone_id", "month", "week", *[F.col(f"week_{t}").cast("bigint") for t in EVENT_TYPES],
+    return wk.join(mo, [*by, "zone_id", "month"]).select(
+        *by, "zone_id", "month", "week", *[F.col(f"week_{t}").cast("bigint") for t in EVENT_TYPES],
         *[F.col(f"month_{t}").cast("bigint") for t in EVENT_TYPES])
 
 
@@ -161,27 +167,27 @@ def zone_activity_per_event_job(spark: SparkSession, root: str) -> DataFrame:
     return zone_activity_per_event(enriched)
 
 
-def latest_positions(enriched: DataFrame) -> DataFrame:
+def latest_positions(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each sender's latest located event: greatest datetime, then message
     id (NULL lowest), then smaller lat and lon."""
     e = enriched.filter(F.col("event.message_from").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
     e = e.select(F.col("event.message_from").alias("user_id"), F.col("event.datetime").alias("datetime"),
-                 F.col("event.message_id").alias("mid"), "lat", "lon", "city_id")
-    return latest_by_key(e, ["user_id"], [F.col("datetime"), F.col("mid"), -F.col("lat"), -F.col("lon")])
+                 F.col("event.message_id").alias("mid"), "lat", "lon", "city_id", *by)
+    return latest_by_key(e, [*by, "user_id"], [F.col("datetime"), F.col("mid"), -F.col("lat"), -F.col("lon")])
 
 
-def friend_recommendations(enriched: DataFrame, events: DataFrame, radius_km: float = 1.0) -> DataFrame:
+def friend_recommendations(enriched: DataFrame, events: DataFrame, radius_km: float = 1.0, by: Sequence[str] = ()) -> DataFrame:
     """Pairs of subscribers of a common channel whose latest positions lie
     within ``radius_km``; zone and times come from the left user."""
     subs = (events.filter(F.col("event_type") == "subscription")
-            .select(F.col("event.subscription_channel").alias("channel"), F.col("event.subscription_user").alias("user_id"))
+            .select(F.col("event.subscription_channel").alias("channel"), F.col("event.subscription_user").alias("user_id"), *by)
             .filter(F.col("channel").isNotNull() & F.col("user_id").isNotNull()).distinct())
-    points = subs.join(latest_positions(enriched), "user_id")
-    pairs = nearby_pairs(points, "channel", "user_id", radius_km)
+    points = subs.join(latest_positions(enriched, by), [*by, "user_id"]).withColumn("group", F.struct("channel", *by))
+    pairs = nearby_pairs(points, "group", "user_id", radius_km)
     return (pairs.select(F.col("left_user_id").alias("user_left"), F.col("right_user_id").alias("user_right"),
                          F.col("left_datetime").alias("processed_dttm"), F.col("left_city_id").alias("zone_id"),
-                         F.col("left_datetime").alias("local_time"))
-            .dropDuplicates(["user_left", "user_right"]))
+                         F.col("left_datetime").alias("local_time"), *[F.col(f"left_{c}").alias(c) for c in by])
+            .dropDuplicates([*by, "user_left", "user_right"]))
 
 
 def friend_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
@@ -190,3 +196,43 @@ def friend_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
     enriched = enrich_nearest_city(events, read_table(spark, root, "geo_cities"))
     mart = friend_recommendations(enriched, events).withColumn("date", F.lit(_load_date(events)).cast("date"))
     return write_by_date(mart, store.path("friends_mart")).drop("date")
+
+
+def run_dates(store: TableStore, lake: str, cities: DataFrame, dates: Sequence[dt.date]) -> dict[str, DataFrame]:
+    """The daily geo job for some load dates, each on its own events.
+
+    Only the partitions of these dates are read from the lake.  The dates go
+    through together, every mart keyed by the date, which gives the same as one
+    run per date in any order.  Their enriched events and marts replace the
+    stored ones; a date without events any more ends up empty.  Returns the
+    stored events, users, zones and friends of all dates.
+    """
+    spark = store.spark
+    days = spark.createDataFrame([(d,) for d in dates], "date date")
+    events = read_parquet(spark, lake, dates)
+    enriched = store.publish("new_events", enrich_nearest_city(events, cities))
+    marts = {
+        "events": enriched,
+        "users": user_geo_mart(enriched, ["date"]),
+        "zones": zone_activity_per_event(enriched, ["date"]),
+        "friends": friend_recommendations(enriched, events, by=["date"]),
+    }
+    new = {name: rows if name == "events" else store.publish(f"new_{name}", rows) for name, rows in marts.items()}
+    return {name: replace_rows(rows, days, store.path(f"{name}/rows"), "date") for name, rows in new.items()}
+
+
+def city_summary(events: DataFrame, users: DataFrame, friends: DataFrame) -> DataFrame:
+    """Per load date and city its events, the users last seen there and the friend pairs found."""
+    found = events.filter("city_id IS NOT NULL").groupBy("date", "city_id").agg(F.min("city").alias("city"), F.count("*").alias("events_count"))
+    active = users.groupBy("date", F.col("act_city_id").alias("city_id")).agg(F.count("*").alias("active_users"))
+    pairs = friends.groupBy("date", F.col("zone_id").alias("city_id")).agg(F.count("*").alias("friend_pairs"))
+    return found.join(active, ["date", "city_id"], "left").join(pairs, ["date", "city_id"], "left").fillna(0, ["active_users", "friend_pairs"])
+
+
+def geo_daily_run_job(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Lay the events out by load date and run the daily job for every date."""
+    store = store or job_store(spark, "geo_daily")
+    events = write_by_date(read_table(spark, root, "geo_events"), store.path("lake"))
+    dates = [r[0] for r in events.select("date").distinct().collect()]
+    marts = run_dates(store, store.path("lake"), read_table(spark, root, "geo_cities"), dates)
+    return city_summary(marts["events"], marts["users"], marts["friends"])

@@ -103,3 +103,26 @@ SELECT DISTINCT a.u AS user_left, b.u AS user_right, a.dt AS processed_dttm, a.c
 FROM sp a JOIN sp b ON a.ch = b.ch AND a.u < b.u
 WHERE {_hav('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 1.0
 """
+
+GEO_DAILY_RUN_SQL = f"""
+WITH {_ENRICHED},
+ct AS (SELECT date, city_id, min(city) AS city, count(*) AS events_count FROM en WHERE city_id IS NOT NULL GROUP BY ALL),
+msg AS (SELECT date, event.message_from AS u, event.message_id AS mid, city, city_id, {_TSF.format(c='event.message_ts')} AS ts FROM en
+      WHERE event.message_from IS NOT NULL),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date, u ORDER BY ts DESC, mid DESC NULLS LAST, city DESC NULLS LAST) AS rn
+                     FROM msg WHERE ts IS NOT NULL) WHERE rn = 1),
+au AS (SELECT date, city_id, count(*) AS active_users FROM l GROUP BY ALL),
+subs AS (SELECT DISTINCT date, event.subscription_channel AS ch, event.subscription_user AS u FROM geo_events
+         WHERE event_type = 'subscription' AND event.subscription_channel IS NOT NULL AND event.subscription_user IS NOT NULL),
+pos AS (SELECT * FROM (
+          SELECT date, event.message_from AS u, lat, lon, city_id,
+                 row_number() OVER (PARTITION BY date, event.message_from ORDER BY event.datetime DESC NULLS LAST,
+                                    event.message_id DESC NULLS LAST, lat ASC, lon ASC) AS rn
+          FROM en WHERE event.message_from IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL) WHERE rn = 1),
+sp AS (SELECT * FROM subs JOIN pos USING (date, u)),
+f AS (SELECT date, city_id, count(*) AS friend_pairs FROM (
+        SELECT DISTINCT a.date, a.u, b.u AS v, a.city_id FROM sp a JOIN sp b ON a.date = b.date AND a.ch = b.ch AND a.u < b.u
+        WHERE {_hav('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 1.0) GROUP BY ALL)
+SELECT date, city_id, city, events_count, coalesce(active_users, 0) AS active_users, coalesce(friend_pairs, 0) AS friend_pairs
+FROM ct LEFT JOIN au USING (date, city_id) LEFT JOIN f USING (date, city_id)
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +14,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_parquet(spark: SparkSession, path: str, date: str | None = None,
-                 columns: list[str] | None = None, date_col: str = "date") -> DataFrame:
-    """Scan a date-partitioned lake, optionally one partition and some columns.
+def read_parquet(spark: SparkSession, path: str, dates: Sequence | None = None, date_col: str = "date") -> DataFrame:
+    """Scan a date-partitioned lake, all of it or some dates.
 
-    The date is a filter on the partition column, so Spark prunes the other
-    partition folders instead of listing and reading them.
+    The dates filter the partition column, so Spark never opens the other
+    partition folders.
     """
     df = spark.read.parquet(path)
-    if date is not None:
-        df = df.filter(F.col(date_col) == F.lit(date).cast("date"))
-    if columns:
-        df = df.select(*columns)
-    return df
+    return df if dates is None else df.filter(F.col(date_col).isin(list(dates)))
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str,

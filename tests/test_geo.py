@@ -1,6 +1,8 @@
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from martworks.functions.geo import EARTH_RADIUS_KM
 from martworks.operators.geo import nearby_pairs, nearest_point
 from tests.helpers import rows
@@ -39,3 +41,29 @@ def test_nearby_pairs_equals_brute_force(spark):
             if a[1] == b[1] and a[0] < b[0] and _hav(a[2], a[3], b[2], b[3]) <= 1.0}
     assert want, "the fixture must contain close pairs"
     assert got == want
+
+
+def test_dates_run_alone_in_any_order(spark, data_dir, tmp_path):
+    import datetime as dt
+
+    from martworks.plans import geo
+    from martworks.sources.files import read_parquet, write_partitioned
+    from martworks.sources.store import TableStore
+    from tests.helpers import rows
+
+    days = [dt.date(2024, 3, d) for d in (1, 2)]
+    cities = spark.read.parquet(f"{data_dir}/odd/geo_cities.parquet")
+    events = spark.read.parquet(f"{data_dir}/odd/geo_events.parquet").filter(F.col("date").isin(days))
+    lake = f"file://{tmp_path}/lake"
+    write_partitioned(events, lake)
+    plan = read_parquet(spark, lake, days[:1])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan or "PartitionFilters: [(date" in plan
+    shown = lambda marts: {name: sorted(map(str, rows(df))) for name, df in marts.items()}
+    together, apart = (TableStore(spark, f"file://{tmp_path}/{name}") for name in "ab")
+    once = shown(geo.run_dates(together, lake, cities, days))
+    for day in (days[1], days[0], days[1]):
+        marts = geo.run_dates(apart, lake, cities, [day])
+    assert shown(marts) == once and once["users"]
+    write_partitioned(events.limit(0), lake, date=str(days[0]))
+    marts = geo.run_dates(apart, lake, cities, days[:1])
+    assert {r[0] for r in marts["users"].select("date").distinct().collect()} == {days[1]}
