@@ -63,3 +63,20 @@ TRANSACTIONS_DAILY_EXTRACT_SQL = """
 SELECT CAST(transaction_dt AS DATE) AS extract_date, operation_id, account_number_from, account_number_to,
        currency_code, country, status, transaction_type, amount, transaction_dt FROM transactions
 """
+
+ACCOUNT_PEAK_OUTFLOW_SQL = f"""
+WITH f AS ({OPERATION_FINAL_STATUS_SQL}),
+o AS (SELECT *, CAST(transaction_dt AS DATE) AS d FROM f WHERE {_DONE}),
+r AS (SELECT currency_code, CAST(date_update AS DATE) AS d, max(currency_with_div) AS rate FROM currency_rates
+      WHERE currency_code_with = 420 GROUP BY ALL),
+p AS (SELECT o.*, CASE WHEN o.currency_code = 420 THEN 1 ELSE r.rate END AS used
+      FROM o ASOF LEFT JOIN r ON o.currency_code = r.currency_code AND o.d >= r.d),
+v AS (SELECT account_number_from, transaction_dt, CAST(CAST(amount AS DECIMAL(20,0)) * CAST(used * 1000 AS BIGINT) AS HUGEINT) AS x
+      FROM p WHERE used IS NOT NULL),
+w AS (SELECT account_number_from, transaction_dt, sum(x) OVER s AS total, count(*) OVER s AS n FROM v
+      WINDOW s AS (PARTITION BY account_number_from ORDER BY transaction_dt
+                   RANGE BETWEEN INTERVAL '23 hours 59 minutes 59.999999 seconds' PRECEDING AND CURRENT ROW))
+SELECT account_number_from, CAST(max(total) AS DECIMAL(33,0)) * 0.00001 AS peak_amount,
+       arg_min(transaction_dt, (-total, transaction_dt)) AS peak_ts, arg_min(n, (-total, transaction_dt)) AS peak_operations
+FROM w GROUP BY 1
+"""
