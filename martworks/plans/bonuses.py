@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.functions.documents import is_json_object, parse
-from martworks.operators.loading import incremental_batch, merge_additive
+from martworks.operators.loading import batch_ends, incremental_batch, merge_additive
 from martworks.sources.files import read_table
 from martworks.sources.store import TableStore, job_store
 
@@ -38,21 +38,22 @@ def account_changes(events: DataFrame) -> DataFrame:
         F.max("event_ts").alias("last_event_ts"))
 
 
-def load_batch(store: TableStore, events: DataFrame, batch_size: int | None = None) -> int:
-    """Add the next events in id order to the stored accounts.
+def waiting_events(store: TableStore, events: DataFrame) -> DataFrame:
+    """Events after the last one that the stored accounts include."""
+    cursor = store.meta(TABLE).get("cursor")
+    return incremental_batch(events, ["id"], None if cursor is None else [int(cursor)])
+
+
+def load_batch(store: TableStore, events: DataFrame, through: int) -> None:
+    """Add the waiting events up to the id ``through`` to the stored accounts.
 
     The new totals and the last id taken are committed together, so a batch
-    that is repeated after a stop adds nothing twice.  Returns the rows taken.
+    that is repeated after a stop adds nothing twice.
     """
-    cursor = store.meta(TABLE).get("cursor")
-    batch = incremental_batch(events, ["id"], None if cursor is None else [int(cursor)], batch_size)
-    taken = batch.agg(F.count("*").alias("n"), F.max("id").alias("last")).first()
-    if taken["n"]:
-        changes = account_changes(batch.filter(F.col("id") <= taken["last"]))
-        totals = merge_additive(store.read(TABLE), changes, ["user_id"], SUMS, greatest=NEWEST)
-        totals = totals.select(*[F.col(c).cast(changes.schema[c].dataType) for c in changes.columns])
-        store.publish(TABLE, totals, meta={"cursor": taken["last"]})
-    return taken["n"]
+    changes = account_changes(waiting_events(store, events).filter(F.col("id") <= through))
+    totals = merge_additive(store.read(TABLE), changes, ["user_id"], SUMS, greatest=NEWEST)
+    totals = totals.select(*[F.col(c).cast(changes.schema[c].dataType) for c in changes.columns])
+    store.publish(TABLE, totals, meta={"cursor": through})
 
 
 def bonus_account_totals_job(spark: SparkSession, root: str, batch_size: int | None = 1_000_000,
@@ -60,8 +61,8 @@ def bonus_account_totals_job(spark: SparkSession, root: str, batch_size: int | N
     """Take all outstanding events in batches and return one row per user."""
     store = store or job_store(spark, "bonus_accounts")
     events = read_table(spark, root, "bonus_events")
-    while load_batch(store, events, batch_size):
-        pass
+    for through in batch_ends(waiting_events(store, events), "id", batch_size):
+        load_batch(store, events, through)
     accounts = store.read(TABLE)
     if accounts is None:
         accounts = account_changes(events.limit(0))
