@@ -3,7 +3,11 @@
 import datetime as dt
 import json
 
-from martworks.plans import bonuses
+from martworks.plans import bonuses, retail
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
 def test_event_batches_are_cut_without_losing_rows_that_share_an_id(spark, tmp_path):
@@ -12,3 +16,14 @@ def test_event_batches_are_cut_without_losing_rows_that_share_an_id(spark, tmp_p
         .write.parquet(f"{tmp_path}/bonus_events.parquet")
     for size in (1, 2, 3, None):
         assert [r.logins_count for r in bonuses.bonus_account_totals_job(spark, str(tmp_path), size).collect()] == [5]
+
+
+def test_retention_deals_the_sales_out_once(spark):
+    calendar = retail.calendar_dim(spark, "2024-01-01", "2024-01-31")
+    sales = spark.createDataFrame(
+        [(20240101, 7, 1, 10.0), (20240102, 7, 1, -4.0), (20240102, 7, 2, 5.0), (20240102, 7, None, 9.0)],
+        "date_id int, item_id bigint, customer_id bigint, payment_amount double")
+    mart = retail.customer_retention(sales, calendar)
+    assert shuffles(mart) == 2  # by customer and week, then the sums by day and item
+    assert sorted(tuple(r)[:1] + tuple(r)[3:] for r in mart.collect()) == [
+        ("2024-W01-1", 0, 1, 0, 0.0, 10.0, 0.0), ("2024-W01-2", 1, 1, 1, 5.0, -4.0, -4.0)]
