@@ -3,11 +3,16 @@
 import datetime as dt
 import json
 
+from martworks.operators.relational import union_distinct
 from martworks.plans import bonuses, retail
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def shuffles(df):
-    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    return plan(df).count("Exchange hashpartitioning")
 
 
 def test_event_batches_are_cut_without_losing_rows_that_share_an_id(spark, tmp_path):
@@ -27,3 +32,10 @@ def test_retention_deals_the_sales_out_once(spark):
     assert shuffles(mart) == 2  # by customer and week, then the sums by day and item
     assert sorted(tuple(r)[:1] + tuple(r)[3:] for r in mart.collect()) == [
         ("2024-W01-1", 0, 1, 0, 0.0, 10.0, 0.0), ("2024-W01-2", 1, 1, 1, 5.0, -4.0, -4.0)]
+
+
+def test_union_of_mostly_different_rows_is_dealt_out_before_it_is_aggregated(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (None, "a"), (None, "a")], "id int, name string")
+    found = union_distinct(rows, rows, deal_by=["id"])
+    assert "Aggregate" not in plan(found).split("Exchange hashpartitioning")[1]
+    assert sorted(map(str, found.collect())) == sorted(map(str, rows.distinct().collect()))
