@@ -5,6 +5,7 @@ import json
 
 from martworks.operators.relational import union_distinct
 from martworks.plans import bonuses, retail
+from martworks.sources.files import read_increments
 
 
 def plan(df):
@@ -39,3 +40,16 @@ def test_union_of_mostly_different_rows_is_dealt_out_before_it_is_aggregated(spa
     found = union_distinct(rows, rows, deal_by=["id"])
     assert "Aggregate" not in plan(found).split("Exchange hashpartitioning")[1]
     assert sorted(map(str, found.collect())) == sorted(map(str, rows.distinct().collect()))
+
+
+def test_daily_files_are_read_without_shuffling_their_lines(spark, tmp_path):
+    spark.createDataFrame([("a", 1), ("b", 2)], "uniq_id string, n int").coalesce(1).write.option("header", "true").csv(f"{tmp_path}/day=2024-01-01")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = read_increments(spark, str(tmp_path), "uniq_id string, n int", "uniq_id")
+        assert shuffles(found) == 0
+        assert sorted((r.uniq_id, r.n) for r in found.collect()) == [("a", 1), ("b", 2)]
+    finally:
+        spark.conf.set(limit, before)
