@@ -38,8 +38,9 @@ def cafe_normalize(raw_sales: DataFrame, raw_menu: DataFrame) -> dict[str, DataF
 
 def manager_tenure(raw_sales: DataFrame) -> DataFrame:
     """First and last report date of each manager at each restaurant."""
-    return (raw_sales.groupBy(uuid3("cafe_name").alias("restaurant_uuid"), uuid3("manager").alias("manager_uuid"))
-            .agg(F.min("report_date").alias("start_date"), F.max("report_date").alias("end_date")))
+    return (raw_sales.groupBy("cafe_name", "manager")
+            .agg(F.min("report_date").alias("start_date"), F.max("report_date").alias("end_date"))
+            .select(uuid3("cafe_name").alias("restaurant_uuid"), uuid3("manager").alias("manager_uuid"), "start_date", "end_date"))
 
 
 def top_cafes_by_check(checks: DataFrame, n: int = 3) -> DataFrame:
