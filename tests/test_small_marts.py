@@ -4,7 +4,7 @@ import datetime
 import json
 from decimal import Decimal
 
-from martworks.plans import delivery, cars, production, retail, weather, workforce
+from martworks.plans import delivery, cars, marketplace, production, retail, weather, workforce
 
 DAY = datetime.datetime(2022, 3, 5)
 
@@ -110,3 +110,12 @@ def test_repricing_changes_one_price_only(spark):
     assert [(r.item_id, float(r.old_price), float(r.new_price)) for r in changed.collect()] == [("1", 10.55, 12.66)]
     menu[0]["price"] = 12.66
     assert {r.object_id: json.loads(r.object_value) for r in written.collect()} == {"r": doc, "q": plain}
+
+
+def test_repeated_members_go_before_the_greatest_is_picked(spark, monkeypatch):
+    picked, pick = [], marketplace.latest_by_key
+    monkeypatch.setattr(marketplace, "latest_by_key", lambda df, *a: picked.append(df.count()) or pick(df, *a))
+    names = [*marketplace.CRAFTSMAN_COLS, *marketplace.CUSTOMER_COLS, *marketplace.PRODUCT_COLS]
+    orders = spark.range(50).selectExpr(*[f"'a' AS {n}" for n in names])
+    dims = marketplace.marketplace_dims({}, orders, "2024-01-03 00:00:00")
+    assert picked == [1, 1, 1] and dims["product"].count() == 1
